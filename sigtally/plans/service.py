@@ -98,3 +98,12 @@ def reconcile_published_status(spark: SparkSession, tables_dir: str) -> DataFram
     lines disagree."""
     published = updates.status_from_updates(_valid_updates(spark, tables_dir))
     return service.reconcile_status(published, counted_status(spark, tables_dir))
+
+
+def replay_api_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service's answer to every logged user call at the moment it was
+    made, resets included: lookup messages, event totals and listing sizes."""
+    from sigtally.operators.replay import replay_calls
+
+    calls = service.parse_api_call(api_calls(spark, tables_dir))
+    return replay_calls(calls, _valid_updates(spark, tables_dir))
