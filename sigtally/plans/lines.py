@@ -130,7 +130,8 @@ def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_location_heavy_hitters(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Locations carrying at least ``min_share`` of all lines."""
-    return sketches.location_heavy_hitters(_signals(spark, tables_dir, ("id_location",)), min_share)
+    total = signal_lines(spark, tables_dir).select(F.count(F.lit(1))).scalar()
+    return sketches.location_heavy_hitters(_signals(spark, tables_dir, ("id_location",)), total, min_share)
 
 
 def validate_signal_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
