@@ -43,23 +43,34 @@ def running_total(lines: DataFrame) -> DataFrame:
     return signals.agg(F.count_if(is_recognised()).alias("total_events"))
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Start a stateful query with ``n`` state partitions.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    A query fixes its shuffle (and state store) partitioning in its
-    checkpoint when it first starts; size it for the expected number of
-    keys per micro-batch, not for the session's batch jobs."""
-    if not n:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False) -> Iterator[None]:
+    """Start a stateful query with ``n`` state partitions (and, optionally,
+    the RocksDB state store, which keeps state off the JVM heap when there
+    are many locations).
+
+    A query fixes its shuffle (and state store) partitioning and provider in
+    its checkpoint when it first starts; size them for the expected number
+    of keys, not for the session's batch jobs."""
+    settings = {}
+    if n:
+        settings["spark.sql.shuffle.partitions"] = str(n)
+    if rocksdb:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _trigger(writer, available_now: bool, every: str | None):
@@ -79,6 +90,7 @@ def start_batches(
     every: str | None = None,
     name: str | None = None,
     partitions: int | None = None,
+    rocksdb: bool = False,
 ) -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` handler and a checkpoint."""
     writer = (
@@ -88,7 +100,7 @@ def start_batches(
     )
     if name:
         writer = writer.queryName(name)
-    with state_partitions(stream.sparkSession, partitions):
+    with state_partitions(stream.sparkSession, partitions, rocksdb):
         return _trigger(writer, available_now, every).start()
 
 
@@ -99,6 +111,7 @@ def start_changelog(
     available_now: bool = True,
     every: str | None = None,
     partitions: int | None = None,
+    rocksdb: bool = False,
 ) -> StreamingQuery:
     """Run the running counts into the published changelog table."""
     claim_table(lines.sparkSession, table_dir, checkpoint)
@@ -107,7 +120,13 @@ def start_changelog(
         write_changelog_batch(batch, batch_id, table_dir)
 
     return start_batches(
-        running_counts(lines), handle, checkpoint, available_now=available_now, every=every, partitions=partitions
+        running_counts(lines),
+        handle,
+        checkpoint,
+        available_now=available_now,
+        every=every,
+        partitions=partitions,
+        rocksdb=rocksdb,
     )
 
 

@@ -148,3 +148,22 @@ def test_window_counts_take_late_posts(spark, scratch):
         ("2026-03-01 10:00:05", "A", 2, 0),
         ("2026-03-01 10:00:10", "A", 0, 1),
     ]
+
+
+def test_post_landing_stream(spark, scratch):
+    # Made-up posts: two admitted in one window, one refused.
+    rows = [(1, "2026-03-01 10:00:01", "h", "application/json", '{"id_location":"A","id_detected":"None","x":1}'),
+            (2, "2026-03-01 10:00:02", "h", "application/json", '{"id_location":"a\\"b","id_detected":"Nan"}'),
+            (3, "2026-03-01 10:00:03", "h", "application/json", '{"id_location":')]
+    df = spark.createDataFrame(rows, "post_id BIGINT, received_at STRING, remote STRING, content_type STRING, body STRING")
+    df.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).write.parquet(f"{scratch}/posts/p0")
+    stream = logs.read_log_stream(spark, f"{scratch}/posts/*", logs.POSTS_SCHEMA)
+    landing, refusals = logs.start_post_landing(
+        stream, f"{scratch}/landed", f"{scratch}/refused", f"{scratch}/cp", available_now=True
+    )
+    landing.awaitTermination()
+    refusals.awaitTermination()
+    landed = spark.read.text(f"{scratch}/landed").collect()
+    assert sorted(r.batch_label for r in landed) == ["2026-03-01-10-00-05"] * 2
+    assert sorted(r.value for r in landed)[0].startswith('{"id_sample":null,"num_id":null,"id_location":"A"')
+    assert spark.read.parquet(f"{scratch}/refused").count() == 1
