@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 COMMITS = "_commits"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,7 +27,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """Newest committed version of a versioned table, or None."""
     commits = f"{table_dir}/{COMMITS}"
-    if not _path_exists(spark, commits):
+    if not path_exists(spark, commits):
         return None
     row = spark.read.parquet(commits).agg(F.max("version")).first()
     return None if row is None or row[0] is None else int(row[0])

@@ -73,7 +73,7 @@ def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False)
                 spark.conf.set(key, value)
 
 
-def _trigger(writer, available_now: bool, every: str | None):
+def with_trigger(writer, available_now: bool, every: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     if every:
@@ -101,7 +101,7 @@ def start_batches(
     if name:
         writer = writer.queryName(name)
     with state_partitions(stream.sparkSession, partitions, rocksdb):
-        return _trigger(writer, available_now, every).start()
+        return with_trigger(writer, available_now, every).start()
 
 
 def start_changelog(
@@ -174,4 +174,4 @@ def start_line_copy(lines: DataFrame, out_dir: str, checkpoint: str, available_n
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, None).start()
+    return with_trigger(writer, available_now, None).start()
