@@ -69,7 +69,18 @@ def read_landing_stream(
     return split_file_lines(files.select("value", "_metadata"), qualified(spark, landing_root))
 
 
-def read_landing(spark: SparkSession, landing_root: str, glob: str = DEFAULT_GLOB) -> DataFrame:
-    """All lines of all landed files, as a batch (for backfills)."""
-    files = spark.read.format("text").option("wholetext", "true").load(f"{landing_root.rstrip('/')}/{glob}")
+def read_landing(spark: SparkSession, landing_root: str, name_glob: str = "*.txt") -> DataFrame:
+    """All lines of all landed files under ``landing_root``, as a batch (for
+    backfills).
+
+    The folder is listed recursively from its root, which lists each node
+    folder once; a glob over the files would make every file a listing root
+    of its own."""
+    files = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", name_glob)
+        .load(landing_root)
+    )
     return split_file_lines(files.select("value", "_metadata"), qualified(spark, landing_root))

@@ -46,16 +46,23 @@ def running_total(lines: DataFrame) -> DataFrame:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False) -> Iterator[None]:
-    """Start a stateful query with ``n`` state partitions (and, optionally,
-    the RocksDB state store, which keeps state off the JVM heap when there
-    are many locations).
+def stream_settings(spark: SparkSession, n: int | None = None, rocksdb: bool = False) -> Iterator[None]:
+    """Settings a query takes when it starts: ``n`` state partitions, and
+    optionally the RocksDB state store, which keeps state off the JVM heap
+    when there are many locations.
 
     A query fixes its shuffle (and state store) partitioning and provider in
     its checkpoint when it first starts; size them for the expected number
-    of keys, not for the session's batch jobs."""
-    settings = {}
+    of keys, not for the session's batch jobs.  The query also lists the new
+    files of a micro-batch with at most one task per core: a file source
+    indexes each new file as a path of its own, and a backlog of thousands
+    of small landed files would otherwise become thousands of listing
+    tasks."""
+    settings = {LISTING_PARALLELISM: str(max(1, spark.sparkContext.defaultParallelism))}
     if n:
         settings["spark.sql.shuffle.partitions"] = str(n)
     if rocksdb:
@@ -100,7 +107,7 @@ def start_batches(
     )
     if name:
         writer = writer.queryName(name)
-    with state_partitions(stream.sparkSession, partitions, rocksdb):
+    with stream_settings(stream.sparkSession, partitions, rocksdb):
         return with_trigger(writer, available_now, every).start()
 
 
@@ -174,4 +181,5 @@ def start_line_copy(lines: DataFrame, out_dir: str, checkpoint: str, available_n
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, available_now, None).start()
+    with stream_settings(lines.sparkSession):
+        return with_trigger(writer, available_now, None).start()
