@@ -16,6 +16,9 @@ import zipfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark's default for the setting above: one listing task per path.
+_DEFAULT_LISTING_PARALLELISM = "10000"
 
 
 def build_session(
@@ -42,7 +45,21 @@ def build_session(
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    bound_file_listing(session)
+    return session
+
+
+def bound_file_listing(spark: SparkSession) -> None:
+    """List many small files with at most one task per core.
+
+    A file stream indexes each new file of a micro-batch as a path of its
+    own, and Spark lists paths with up to 10,000 tasks by default; a backlog
+    of thousands of small landed files then becomes thousands of tiny
+    listing tasks per batch.  The setting is read while the stream runs, so
+    it is set on the session, and only when it still has Spark's default."""
+    if spark.conf.get(LISTING_PARALLELISM, _DEFAULT_LISTING_PARALLELISM) == _DEFAULT_LISTING_PARALLELISM:
+        spark.conf.set(LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sigtally.session import bound_file_listing
+
 LINES_SCHEMA = "file_path STRING, line_no INT, value STRING"
 # Landed files sit one level below the landing root: <node>/<label>.txt.
 DEFAULT_GLOB = "*/*/*.txt"
@@ -60,6 +62,7 @@ def read_landing_stream(
     ``files_per_batch`` each micro-batch holds at most that many files.
     The stream's checkpoint records which files were read, so a restart
     neither repeats nor skips one."""
+    bound_file_listing(spark)
     reader = spark.readStream.format("text").option("wholetext", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))

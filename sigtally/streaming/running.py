@@ -46,9 +46,6 @@ def running_total(lines: DataFrame) -> DataFrame:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
 @contextmanager
 def stream_settings(spark: SparkSession, n: int | None = None, rocksdb: bool = False) -> Iterator[None]:
     """Settings a query takes when it starts: ``n`` state partitions, and
@@ -57,12 +54,8 @@ def stream_settings(spark: SparkSession, n: int | None = None, rocksdb: bool = F
 
     A query fixes its shuffle (and state store) partitioning and provider in
     its checkpoint when it first starts; size them for the expected number
-    of keys, not for the session's batch jobs.  The query also lists the new
-    files of a micro-batch with at most one task per core: a file source
-    indexes each new file as a path of its own, and a backlog of thousands
-    of small landed files would otherwise become thousands of listing
-    tasks."""
-    settings = {LISTING_PARALLELISM: str(max(1, spark.sparkContext.defaultParallelism))}
+    of keys, not for the session's batch jobs."""
+    settings = {}
     if n:
         settings["spark.sql.shuffle.partitions"] = str(n)
     if rocksdb:
