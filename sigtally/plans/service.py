@@ -21,17 +21,19 @@ from sigtally.session import work_dir
 from sigtally.sources.tables import api_calls, count_updates
 
 
-def _parsed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parsed_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged update request, decoded and marked valid or not."""
     return updates.parse_update_request(count_updates(spark, tables_dir))
 
 
-def _valid_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed_updates(spark, tables_dir).where(F.col("valid"))
+def valid_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The update requests the service accepts, decoded."""
+    return parsed_update_log(spark, tables_dir).where(F.col("valid"))
 
 
 def parse_update_request(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every logged update decoded; invalid requests are quarantined."""
-    parsed = _parsed_updates(spark, tables_dir)
+    parsed = parsed_update_log(spark, tables_dir)
     write_quarantine(parsed.where(~F.col("valid")), quarantine_dir or work_dir(spark, "update-quarantine"))
     return parsed.select("received_at", "batch_id", "valid", "id_location", "id_detected", "count")
 
@@ -43,7 +45,7 @@ def parse_api_call(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest absolute count per (location, status)."""
-    return updates.latest_counts(_valid_updates(spark, tables_dir))
+    return updates.latest_counts(valid_update_log(spark, tables_dir))
 
 
 def publish_updates(parsed: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def publish_updates(parsed: DataFrame, table_dir: str, quarantine_dir: str) -> D
 def publish_status_from_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published status built from every received update request."""
     out = out_dir or work_dir(spark, "published")
-    return publish_updates(_parsed_updates(spark, tables_dir), f"{out}/status", f"{out}/refused")
+    return publish_updates(parsed_update_log(spark, tables_dir), f"{out}/status", f"{out}/refused")
 
 
 def list_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,28 +77,28 @@ def status_after_api_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status the service holds at the end of the log, after the resets
     users made: only updates received after the last reset count."""
     calls = service.parse_api_call(api_calls(spark, tables_dir))
-    return service.status_between(_valid_updates(spark, tables_dir), service.last_reset(calls))
+    return service.status_between(valid_update_log(spark, tables_dir), service.last_reset(calls))
 
 
 def status_as_of(spark: SparkSession, tables_dir: str, at: datetime = datetime(2026, 3, 18, 12, 0, 0)) -> DataFrame:
     """The status the service would have shown at moment ``at``."""
     calls = service.parse_api_call(api_calls(spark, tables_dir))
     bound = F.lit(at).cast("timestamp_ntz")
-    return service.status_between(_valid_updates(spark, tables_dir), service.last_reset(calls, bound), bound)
+    return service.status_between(valid_update_log(spark, tables_dir), service.last_reset(calls, bound), bound)
 
 
 def lookup_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service's answer to every logged location lookup."""
     calls = service.parse_api_call(api_calls(spark, tables_dir))
     lookups = calls.where((F.col("route") == "lookup") & F.col("id_location").isNotNull())
-    status = updates.status_from_updates(_valid_updates(spark, tables_dir))
+    status = updates.status_from_updates(valid_update_log(spark, tables_dir))
     return service.lookup_messages(lookups.select("call_id", "id_location"), status)
 
 
 def reconcile_published_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations where the published status and a recount of the landed
     lines disagree."""
-    published = updates.status_from_updates(_valid_updates(spark, tables_dir))
+    published = updates.status_from_updates(valid_update_log(spark, tables_dir))
     return service.reconcile_status(published, counted_status(spark, tables_dir))
 
 
@@ -106,4 +108,4 @@ def replay_api_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sigtally.operators.replay import replay_calls
 
     calls = service.parse_api_call(api_calls(spark, tables_dir))
-    return replay_calls(calls, _valid_updates(spark, tables_dir))
+    return replay_calls(calls, valid_update_log(spark, tables_dir))
