@@ -102,6 +102,12 @@ def location_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.location_first_last_seen(_signals(spark, tables_dir, ("id_location",), keep=("file_path",)))
 
 
+def silent_locations(spark: SparkSession, tables_dir: str, quiet_hours: int = 24) -> DataFrame:
+    """Locations that stopped reporting at least ``quiet_hours`` before the
+    newest landed file."""
+    return files.silent_locations(_signals(spark, tables_dir, ("id_location",), keep=("file_path",)), quiet_hours)
+
+
 def file_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, unreadable lines, functional and failed."""
     signals = parse.parse_lines(

@@ -177,3 +177,11 @@ BUILD_UPDATE_URL_SQL = _with(
     + ENCODE_VALUE.format(x="id_detected")
     + " || '&count=' || count(*) END AS url FROM signals GROUP BY id_location, id_detected"
 )
+
+SILENT_LOCATIONS_SQL = _with(
+    f"""SELECT id_location, max({NAME_TIME}) AS last_seen,
+       CAST(floor(date_diff('second', max({NAME_TIME}), (SELECT max({NAME_TIME}) FROM signal_lines)) / 3600) AS BIGINT)
+         AS silent_hours
+FROM signals WHERE id_location IS NOT NULL GROUP BY id_location
+HAVING date_diff('second', max({NAME_TIME}), (SELECT max({NAME_TIME}) FROM signal_lines)) >= 24 * 3600"""
+)

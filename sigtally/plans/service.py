@@ -95,6 +95,16 @@ def lookup_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.lookup_messages(lookups.select("call_id", "id_location"), status)
 
 
+def update_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose newest received count disagrees with a recount of the
+    landed lines."""
+    from sigtally.plans.lines import count_by_location_status
+
+    return service.delivery_gaps(
+        updates.latest_counts(valid_update_log(spark, tables_dir)), count_by_location_status(spark, tables_dir)
+    )
+
+
 def reconcile_published_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations where the published status and a recount of the landed
     lines disagree."""

@@ -1,7 +1,7 @@
 """Expected results of the service-log jobs, as DuckDB SQL over
 ``count_updates``, ``api_calls`` and ``signal_lines``."""
 
-from sigtally.plans.lines_sql import LOCATION_STATUS_SQL
+from sigtally.plans.lines_sql import COUNT_BY_LOCATION_STATUS_SQL, LOCATION_STATUS_SQL
 
 # Percent-decoding as the service does it: '+' is a space; NULL when an
 # escape is malformed.
@@ -149,3 +149,15 @@ SELECT run_name,
        coalesce(CASE WHEN regexp_full_match(mi, '[+-]?[0-9]+') THEN TRY_CAST(mi AS INTEGER) END, 0) AS max_interval_ms,
        CASE WHEN has_ep > 0 THEN ep ELSE 'http://localhost:8080/api/' END AS endpoint
 FROM w"""
+
+UPDATE_DELIVERY_GAPS_SQL = f"""WITH {UPDATES_CTE},
+latest AS (
+  SELECT id_location, id_detected, "count" FROM valid
+  QUALIFY row_number() OVER (PARTITION BY id_location, id_detected
+                             ORDER BY batch_id DESC, received_at DESC, "count" DESC) = 1),
+counted AS ({COUNT_BY_LOCATION_STATUS_SQL})
+SELECT coalesce(p.id_location, c.id_location) AS id_location, coalesce(p.id_detected, c.id_detected) AS id_detected,
+       p."count" AS published_count, c."count" AS counted_count
+FROM latest p FULL OUTER JOIN counted c ON p.id_location = c.id_location AND p.id_detected = c.id_detected
+WHERE p."count" IS NULL OR c."count" IS NULL OR p."count" <> c."count"
+"""
