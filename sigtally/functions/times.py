@@ -31,9 +31,9 @@ def flush_time(ts: str | Column, every_seconds: int = FLUSH_SECONDS) -> Column:
     A time exactly on a boundary belongs to the window that starts there, so
     12:00:05 flushes at 12:00:10.  Plain arithmetic keeps NULL rows (a
     ``window`` expression would filter them out)."""
-    step = every_seconds * 1_000_000
+    step = F.lit(every_seconds * 1_000_000).cast("bigint")
     micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts).cast("timestamp_ntz"))
-    end = (F.floor(micros / F.lit(step)) + 1) * F.lit(step)
+    end = micros - F.pmod(micros, step) + step
     return F.timestamp_add("MICROSECOND", end, F.expr(_EPOCH))
 
 
