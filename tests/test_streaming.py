@@ -167,3 +167,10 @@ def test_post_landing_stream(spark, scratch):
     assert sorted(r.batch_label for r in landed) == ["2026-03-01-10-00-05"] * 2
     assert sorted(r.value for r in landed)[0].startswith('{"id_sample":null,"num_id":null,"id_location":"A"')
     assert spark.read.parquet(f"{scratch}/refused").count() == 1
+
+
+def test_claimed_table_without_batches_reads_empty(spark, scratch):
+    table = f"{scratch}/table"
+    publish.claim_table(spark, table, f"{scratch}/cp")
+    assert publish.read_status(spark, table).count() == 0
+    assert publish.read_changelog(spark, table).count() == 0
