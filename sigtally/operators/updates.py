@@ -35,26 +35,45 @@ def parse_update_request(updates: DataFrame, keep: Sequence[str] = ("received_at
     ``valid`` is true for a POST to the update path whose query has no
     malformed escape, an ``id_location`` and an ``id_detected`` (empty text
     counts) and a ``count`` that is a signed integer within BIGINT range.
-    Valid rows carry the decoded values; invalid rows NULL in all three."""
+    Valid rows carry the decoded values; invalid rows NULL in all three.
+
+    The query is split into pairs once, in a projection of its own, and the
+    three values are read from that array: higher-order array functions are
+    not shared between expressions, so splitting per value would repeat the
+    work three times."""
     target = F.col("target")
-    query = url_query(target)
-    pairs = query_pairs(query)
-    loc = url_decode(first_param(pairs, "id_location"))
-    det = url_decode(first_param(pairs, "id_detected"))
-    count_text = url_decode(first_param(pairs, "count"))
+    passthrough = [*keep, "target", "method", "sender"]
+    split = updates.select(
+        *passthrough, url_query(target).alias("__q"), query_pairs(url_query(target)).alias("__pairs")
+    )
+    pairs = F.col("__pairs")
+    raw = split.select(
+        *passthrough,
+        F.col("__q"),
+        first_param(pairs, "id_location").alias("__loc"),
+        first_param(pairs, "id_detected").alias("__det"),
+        first_param(pairs, "count").alias("__count"),
+    )
+    loc = url_decode("__loc")
+    det = url_decode("__det")
+    count_text = url_decode("__count")
     count = F.when(count_text.rlike(COUNT_PATTERN), count_text.try_cast("bigint"))
+    decoded = raw.select(
+        *passthrough,
+        F.col("__q"),
+        loc.alias("_loc"),
+        det.alias("_det"),
+        count.alias("_count"),
+    )
     valid = (
         F.coalesce(F.col("method") == F.lit("POST"), F.lit(False))
         & F.coalesce(url_path(target) == F.lit(UPDATE_PATH), F.lit(False))
-        & url_decode(query).isNotNull()
-        & loc.isNotNull()
-        & det.isNotNull()
-        & count.isNotNull()
-    )
-    staged = updates.select(
-        *keep, "target", "method", "sender", valid.alias("valid"),
-        loc.alias("_loc"), det.alias("_det"), count.alias("_count"),
+        & url_decode("__q").isNotNull()
+        & F.col("_loc").isNotNull()
+        & F.col("_det").isNotNull()
+        & F.col("_count").isNotNull()
     )
+    staged = decoded.select(*passthrough, "_loc", "_det", "_count", valid.alias("valid"))
     v = F.col("valid")
     return staged.select(
         *keep,
