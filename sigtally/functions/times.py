@@ -9,6 +9,8 @@ applied anywhere.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,12 @@ def file_name_time(file_path: str | Column) -> Column:
     """Flush time encoded in a landed file's name; NULL when absent."""
     label = F.regexp_extract(_col(file_path), LABEL_IN_PATH, 1)
     return F.when(label != "", label_time(label))
+
+
+def wall_clock(moment: datetime | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal for a wall-clock moment.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it."""
+    text = moment.isoformat(sep=" ") if isinstance(moment, datetime) else moment
+    return F.lit(text).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigtally.functions.status import classify_status as status_of
+from sigtally.functions.times import wall_clock
 from sigtally.functions.urls import build_update_url as update_url
 from sigtally.operators import counts, files, ingest, parse, sketches
 from sigtally.operators.landing import write_quarantine, write_text_report
@@ -218,5 +219,5 @@ def merge_new_files_into_status(
     ``cutoff`` gets the files modified after it merged in."""
     table_dir = table_dir or work_dir(spark, "merged-status")
     lines = signal_lines(spark, tables_dir)
-    merge_new_files(lines.where(F.col("file_modified") <= F.lit(cutoff)), table_dir)
+    merge_new_files(lines.where(F.col("file_modified") <= wall_clock(cutoff)), table_dir)
     return merge_new_files(lines, table_dir)

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigtally.functions.times import wall_clock
 from sigtally.operators import counts, service, updates
 from sigtally.operators.landing import write_quarantine
 from sigtally.operators.tables import commit_version, read_version
@@ -83,7 +84,7 @@ def status_after_api_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_as_of(spark: SparkSession, tables_dir: str, at: datetime = datetime(2026, 3, 18, 12, 0, 0)) -> DataFrame:
     """The status the service would have shown at moment ``at``."""
     calls = service.parse_api_call(api_calls(spark, tables_dir))
-    bound = F.lit(at).cast("timestamp_ntz")
+    bound = wall_clock(at)
     return service.status_between(valid_update_log(spark, tables_dir), service.last_reset(calls, bound), bound)
 
 
