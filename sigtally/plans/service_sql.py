@@ -161,3 +161,29 @@ SELECT coalesce(p.id_location, c.id_location) AS id_location, coalesce(p.id_dete
 FROM latest p FULL OUTER JOIN counted c ON p.id_location = c.id_location AND p.id_detected = c.id_detected
 WHERE p."count" IS NULL OR c."count" IS NULL OR p."count" <> c."count"
 """
+
+REPLAY_API_CALLS_SQL = f"""WITH {UPDATES_CTE}, {CALLS_CTE},
+cr AS (
+  SELECT c.*, (SELECT max(r.called_at) FROM calls r WHERE r.route = 'reset' AND r.called_at <= c.called_at) AS cut
+  FROM calls c),
+seen AS (
+  SELECT cr.call_id, v.*
+  FROM cr JOIN valid v ON v.received_at <= cr.called_at AND (cr.cut IS NULL OR v.received_at > cr.cut)),
+win AS (
+  SELECT * FROM seen
+  QUALIFY row_number() OVER (PARTITION BY call_id, id_location, id_detected
+                             ORDER BY batch_id DESC, received_at DESC, "count" DESC) = 1),
+st AS (
+  SELECT call_id, id_location,
+         coalesce(max("count") FILTER (WHERE id_detected = 'None'), 0) AS f,
+         coalesce(max("count") FILTER (WHERE id_detected = 'Nan'), 0) AS x
+  FROM win GROUP BY call_id, id_location),
+agg AS (SELECT call_id, sum(f + x) AS total, count(*) AS locs FROM st GROUP BY call_id)
+SELECT cr.call_id, cr.called_at, cr.route, cr.id_location,
+       CASE WHEN cr.route = 'lookup' AND cr.id_location IS NOT NULL
+            THEN coalesce('Functional: ' || s.f || ', failed: ' || s.x,
+                          'No aggregations found for ''' || cr.id_location || '''') END AS message,
+       CASE WHEN cr.route IN ('eventscount', 'all') THEN CAST(coalesce(a.total, 0) AS BIGINT) END AS total_events,
+       CASE WHEN cr.route IN ('eventscount', 'all') THEN CAST(coalesce(a.locs, 0) AS BIGINT) END AS locations
+FROM cr LEFT JOIN st s ON s.call_id = cr.call_id AND s.id_location = cr.id_location
+        LEFT JOIN agg a ON a.call_id = cr.call_id"""
