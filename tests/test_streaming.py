@@ -174,3 +174,15 @@ def test_claimed_table_without_batches_reads_empty(spark, scratch):
     publish.claim_table(spark, table, f"{scratch}/cp")
     assert publish.read_status(spark, table).count() == 0
     assert publish.read_changelog(spark, table).count() == 0
+
+
+def test_rocksdb_state_gives_the_same_changelog(spark, scratch):
+    root = f"{scratch}/in"
+    for i, pairs in enumerate(BATCHES):
+        land(root, i, pairs)
+    table = f"{scratch}/table"
+    lines = read_landing_stream(spark, root, files_per_batch=1)
+    running.start_changelog(lines, table, f"{scratch}/cp", partitions=2, rocksdb=True).awaitTermination()
+    rows = as_rows(publish.read_changelog(spark, table), "batch_id", "id_location", "id_detected", "count")
+    assert len(rows) == 7 and rows[-1] == (2, "A", "Nan", 2)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != running.ROCKSDB_PROVIDER
