@@ -37,7 +37,8 @@ def run_changelog(spark, root, table, checkpoint):
 
 
 def as_rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    rows = [tuple(r[c] for c in cols) for r in df.collect()]
+    return sorted(rows, key=lambda row: [(v is None, v if v is not None else 0) for v in row])
 
 
 def test_changelog_rows_restart_and_reset(spark, scratch):
@@ -186,3 +187,23 @@ def test_rocksdb_state_gives_the_same_changelog(spark, scratch):
     rows = as_rows(publish.read_changelog(spark, table), "batch_id", "id_location", "id_detected", "count")
     assert len(rows) == 7 and rows[-1] == (2, "A", "Nan", 2)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != running.ROCKSDB_PROVIDER
+
+
+@pytest.mark.parametrize("files", [1, 3, 7])
+def test_any_split_into_files_gives_the_batch_answer(spark, tables, scratch, files):
+    from sigtally.operators import counts, parse
+
+    table_lines = spark.read.parquet(f"{tables}/signal_lines.parquet").orderBy("file_path", "line_no").collect()
+    for k in range(files):
+        chunk = [r.value for i, r in enumerate(table_lines) if (i * 7919) % files == k]
+        folder = os.path.join(scratch, "in", "landing", f"node-{k}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, "2026-03-01-00-00-00.txt"), "w", encoding="utf-8", newline="") as f:
+            f.write("".join(v + "\n" for v in chunk))
+    table = f"{scratch}/table"
+    lines = read_landing_stream(spark, f"{scratch}/in", files_per_batch=2)
+    running.start_changelog(lines, table, f"{scratch}/cp", partitions=2).awaitTermination()
+    streamed = as_rows(publish.read_status(spark, table), "id_location", "functional", "failed")
+    source = spark.read.parquet(f"{tables}/signal_lines.parquet")
+    batch = counts.location_status(parse.parse_lines(source, fields=("id_location", "id_detected")))
+    assert sorted(streamed, key=repr) == sorted(as_rows(batch, "id_location", "functional", "failed"), key=repr)
