@@ -207,3 +207,18 @@ def test_any_split_into_files_gives_the_batch_answer(spark, tables, scratch, fil
     source = spark.read.parquet(f"{tables}/signal_lines.parquet")
     batch = counts.location_status(parse.parse_lines(source, fields=("id_location", "id_detected")))
     assert sorted(streamed, key=repr) == sorted(as_rows(batch, "id_location", "functional", "failed"), key=repr)
+
+
+def test_compacted_reader_lists_only_newer_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(publish, "BATCHES_PER_GROUP", 2)
+    table = f"{scratch}/table"
+    rows = [(b, "A", "None", b + 1) for b in range(7)] + [(3, "B", "Nan", 1)]
+    publish.write_changelog(spark.createDataFrame(rows, "batch_id BIGINT, id_location STRING, id_detected STRING, count BIGINT"), table)
+    assert sorted(os.listdir(table))[:4] == ["batch_group=0", "batch_group=1", "batch_group=2", "batch_group=3"]
+    before = as_rows(publish.read_status(spark, table), "id_location", "functional", "failed")
+    publish.compact_published(spark, table, 4)
+    assert as_rows(publish.read_status(spark, table), "id_location", "functional", "failed") == before == [
+        ("A", 7, 0), ("B", 0, 1)
+    ]
+    newer = publish._raw_changelog(spark, table, after_batch=4)
+    assert sorted(r.batch_id for r in newer.collect()) == [5, 6]
