@@ -17,6 +17,7 @@ from sigtally.functions.times import wall_clock
 from sigtally.functions.urls import build_update_url as update_url
 from sigtally.operators import counts, files, ingest, parse, sketches
 from sigtally.operators.landing import write_quarantine, write_text_report
+from sigtally.operators.service import LISTING_LINE
 from sigtally.operators.tables import commit_version, read_version
 from sigtally.session import work_dir
 from sigtally.sources.tables import signal_lines
@@ -158,7 +159,7 @@ def format_status_line(spark: SparkSession, tables_dir: str, report_dir: str | N
     status = location_status(spark, tables_dir)
     lines = status.select(
         "id_location",
-        F.format_string("%s. Functional: %d, failed: %d", "id_location", "functional", "failed").alias("line"),
+        F.format_string(LISTING_LINE, "id_location", "functional", "failed").alias("line"),
     )
     write_text_report(lines, "line", report_dir or work_dir(spark, "status-report"))
     return lines
