@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigtally.functions.status import failed_count, functional_count, is_recognised
 from sigtally.operators.parse import parse_lines
-from sigtally.streaming.publish import claim_table, write_changelog_batch
+from sigtally.streaming.publish import claim_table, compact_published, write_changelog_batch
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
@@ -112,12 +112,22 @@ def start_changelog(
     every: str | None = None,
     partitions: int | None = None,
     rocksdb: bool = False,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Run the running counts into the published changelog table."""
+    """Run the running counts into the published changelog table.
+
+    With ``compact_every``, every that many batches the batches before the
+    current one are folded into a snapshot, so what readers fold stays
+    bounded by the number of pairs plus recent batches.  Compaction keeps
+    the newest row of every pair, which is all that status readers and
+    resets (whatever their cut-off) look at, and a replayed batch compacts
+    to the same snapshot."""
     claim_table(lines.sparkSession, table_dir, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_changelog_batch(batch, batch_id, table_dir)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_published(batch.sparkSession, table_dir, batch_id - 1)
 
     return start_batches(
         running_counts(lines),

@@ -222,3 +222,32 @@ def test_compacted_reader_lists_only_newer_groups(spark, scratch, monkeypatch):
     ]
     newer = publish._raw_changelog(spark, table, after_batch=4)
     assert sorted(r.batch_id for r in newer.collect()) == [5, 6]
+
+
+def test_self_compacting_changelog_keeps_answers(spark, tables, scratch):
+    from sigtally.operators import counts, parse
+
+    table_lines = spark.read.parquet(f"{tables}/signal_lines.parquet").orderBy("file_path", "line_no").collect()
+    by_file = {}
+    for r in table_lines:
+        by_file.setdefault(r.file_path, []).append(r.value)
+    for index, (path, values) in enumerate(sorted(by_file.items())[:12]):
+        folder = os.path.join(scratch, "in", "landing", "node-00")
+        os.makedirs(folder, exist_ok=True)
+        target = os.path.join(folder, f"{index:04d}.txt")
+        with open(target, "w", encoding="utf-8", newline="") as f:
+            f.write("".join(v + "\n" for v in values))
+        t = (1_700_000_000 + index) * 1_000_000_000
+        os.utime(target, ns=(t, t))
+    plain, compacted = f"{scratch}/plain", f"{scratch}/compacted"
+    lines = read_landing_stream(spark, f"{scratch}/in", files_per_batch=1)
+    running.start_changelog(lines, plain, f"{scratch}/cp1", partitions=2).awaitTermination()
+    lines = read_landing_stream(spark, f"{scratch}/in", files_per_batch=1)
+    running.start_changelog(lines, compacted, f"{scratch}/cp2", partitions=2, compact_every=4).awaitTermination()
+    assert os.path.isdir(os.path.join(compacted, "_compacted"))
+    cols = ("id_location", "functional", "failed")
+    assert as_rows(publish.read_status(spark, compacted), *cols) == as_rows(publish.read_status(spark, plain), *cols)
+    for cut in (2, 5, 9):
+        a = publish.status_from_changelog(publish.read_changelog(spark, compacted), cut)
+        b = publish.status_from_changelog(publish.read_changelog(spark, plain), cut)
+        assert as_rows(a, *cols) == as_rows(b, *cols)
