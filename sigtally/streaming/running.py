@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigtally.functions.status import failed_count, functional_count, is_recognised
 from sigtally.operators.parse import parse_lines
-from sigtally.streaming.publish import claim_table, compact_published, write_changelog_batch
+from sigtally.streaming.publish import BATCHES_PER_GROUP, claim_table, compact_published, write_changelog_batch
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
@@ -142,21 +142,30 @@ def start_changelog(
 
 def append_batches(out_dir: str, columns: tuple[str, ...]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that stores each batch's rows, tagged with
-    ``batch_id``, as partition ``batch_id=N`` (replaced on replay)."""
+    ``batch_id``, as partition ``batch_group=G/batch_id=N`` (replaced on
+    replay; groups as in the changelog table)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         (
             batch.select(*columns)
+            .withColumn("batch_group", F.lit(batch_id // BATCHES_PER_GROUP).cast("bigint"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch_group", "batch_id")
             .parquet(out_dir)
         )
 
     return handle
 
 
+def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Rows stored by ``append_batches``: ``schema`` (the stored columns)
+    plus ``batch_id``."""
+    full = f"{schema}, batch_group BIGINT, batch_id BIGINT"
+    return spark.read.schema(full).parquet(out_dir).drop("batch_group")
+
+
 def start_location_history(
     lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, partitions: int | None = None
 ) -> StreamingQuery:

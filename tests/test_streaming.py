@@ -251,3 +251,19 @@ def test_self_compacting_changelog_keeps_answers(spark, tables, scratch):
         a = publish.status_from_changelog(publish.read_changelog(spark, compacted), cut)
         b = publish.status_from_changelog(publish.read_changelog(spark, plain), cut)
         assert as_rows(a, *cols) == as_rows(b, *cols)
+
+
+def test_history_and_totals_per_batch(spark, scratch):
+    root = f"{scratch}/in"
+    for i, pairs in enumerate(BATCHES):
+        land(root, i, pairs)
+    lines = read_landing_stream(spark, root, files_per_batch=1)
+    running.start_total_history(lines, f"{scratch}/totals", f"{scratch}/cp1", partitions=2).awaitTermination()
+    totals = as_rows(running.read_batches(spark, f"{scratch}/totals", "total_events BIGINT"), "batch_id", "total_events")
+    assert totals == [(0, 4), (1, 6), (2, 7)]
+    lines = read_landing_stream(spark, root, files_per_batch=1)
+    running.start_location_history(lines, f"{scratch}/history", f"{scratch}/cp2", partitions=2).awaitTermination()
+    history = running.read_batches(spark, f"{scratch}/history", "id_location STRING, functional BIGINT, failed BIGINT")
+    assert as_rows(history, "batch_id", "id_location", "functional", "failed") == [
+        (0, "A", 2, 1), (0, "B", 1, 0), (1, "A", 3, 1), (1, "C", 0, 1), (1, "D", 0, 0), (2, "A", 3, 2)
+    ]
