@@ -8,6 +8,8 @@ root, e.g. ``landing/node-00/2026-03-01-00-13-35.txt``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,10 @@ from pyspark.sql import types as T
 from sigtally.session import bound_file_listing
 
 LINES_SCHEMA = "file_path STRING, line_no INT, value STRING"
-# Landed files sit one level below the landing root: <node>/<label>.txt.
+# Landed files sit at <root>/landing/<node>/<label>.txt.
 DEFAULT_GLOB = "*/*/*.txt"
+# A local path may be spelled file:/x or file:///x; both become /x.
+_LOCAL_SCHEME = r"^file:/+"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -28,11 +32,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def _relative(full_path: Column, root_uri: str) -> Column:
-    # _metadata.file_path may spell a local root as file:/ or file:///.
-    no_scheme = F.regexp_replace(full_path, r"^file:/+", "/")
-    root = root_uri.split("file:", 1)[-1].lstrip("/") if root_uri.startswith("file:") else root_uri
-    prefix = ("/" + root if root_uri.startswith("file:") else root) + "/"
-    return F.when(no_scheme.startswith(prefix), no_scheme.substr(len(prefix) + 1, 1 << 30)).otherwise(full_path)
+    """``full_path`` relative to the landing root (unchanged if outside it)."""
+    prefix = re.sub(_LOCAL_SCHEME, "/", root_uri) + "/"
+    path = F.regexp_replace(full_path, _LOCAL_SCHEME, "/")
+    return F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(full_path)
 
 
 def split_file_lines(files: DataFrame, root_uri: str) -> DataFrame:
