@@ -116,3 +116,11 @@ def test_top_failing_ties(spark):
     )
     top = counts.top_failing_locations(status, k=3).collect()
     assert [(r["rank"], r.id_location) for r in top] == [(1, "c"), (2, "Z"), (3, "a")]
+
+
+def test_status_from_counts_equals_direct_status(spark, tables):
+    signals = parse.parse_lines(spark.read.parquet(f"{tables}/signal_lines.parquet"), fields=("id_location", "id_detected"))
+    via_counts = counts.status_from_counts(counts.count_by_location_status(signals))
+    direct = counts.location_status(signals)
+    assert sorted(via_counts.collect(), key=repr) == sorted(direct.collect(), key=repr)
+    assert via_counts.schema == direct.schema
