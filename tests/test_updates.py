@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sigtally.functions.urls import build_update_url
@@ -102,3 +104,17 @@ def test_reset_and_compaction_laws(spark):
     assert sorted(updates.status_from_updates(compacted, order=("batch_id", "count")).collect()) == sorted(
         updates.status_from_updates(changelog, order=("batch_id", "count")).collect()
     )
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.text(max_size=12), st.text(max_size=6)), min_size=20, max_size=60))
+def test_any_text_survives_the_url(spark, pairs):
+    counts = spark.createDataFrame(
+        [(loc, det, n) for n, (loc, det) in enumerate(pairs)], "id_location STRING, id_detected STRING, count BIGINT"
+    )
+    req = counts.select(
+        F.lit("POST").alias("method"), build_update_url().alias("target"), F.lit(1).cast("bigint").alias("batch_id"),
+        F.lit("2026-03-01 00:00:00").cast("timestamp_ntz").alias("received_at"), F.lit("s").alias("sender"),
+    )
+    back = updates.parse_update_request(req).select("id_location", "id_detected", "count").collect()
+    assert sorted(map(tuple, back)) == sorted(map(tuple, counts.collect()))
