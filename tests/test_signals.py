@@ -1,5 +1,7 @@
 """Parsing, status and counting rules on hand-made lines."""
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -124,3 +126,13 @@ def test_status_from_counts_equals_direct_status(spark, tables):
     direct = counts.location_status(signals)
     assert sorted(via_counts.collect(), key=repr) == sorted(direct.collect(), key=repr)
     assert via_counts.schema == direct.schema
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(*[st.one_of(st.none(), st.text(max_size=10)) for _ in SIGNAL_FIELDS]), min_size=20, max_size=50))
+def test_any_signal_survives_encoding(spark, rows):
+    signals = spark.createDataFrame(rows, ", ".join(f"{f} STRING" for f in SIGNAL_FIELDS))
+    encoded = parse.encode_signals(signals)
+    back = parse.parse_lines(encoded).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+    assert all("\n" not in r.value and "\r" not in r.value for r in encoded.collect())
