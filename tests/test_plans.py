@@ -1,5 +1,8 @@
 """Physical plans: one shuffle for the core count, pruned scans, no Python."""
 
+import contextlib
+import io
+
 from sigtally.plans import lines, service
 
 
@@ -23,3 +26,12 @@ def test_published_status_is_one_aggregation(spark, tables):
     plan = plan_text(service.lookup_location(spark, tables))
     assert "PythonUDF" not in plan
     assert "ReadSchema: struct<received_at:timestamp_ntz,batch_id:bigint,method:string,target:string>" in plan
+
+
+def test_heavy_hitter_total_reads_no_columns(spark, tables):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        lines.approx_location_heavy_hitters(spark, tables).explain("formatted")
+    formatted = buffer.getvalue()
+    assert "ReadSchema: struct<value:string>" in formatted
+    assert "ReadSchema: struct<>" in formatted
