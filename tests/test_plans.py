@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+import pytest
+
 from sigtally.plans import lines, service
 
 
@@ -35,3 +37,27 @@ def test_heavy_hitter_total_reads_no_columns(spark, tables):
     formatted = buffer.getvalue()
     assert "ReadSchema: struct<value:string>" in formatted
     assert "ReadSchema: struct<>" in formatted
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        service.lookup_location,
+        service.reconcile_published_status,
+        service.replay_api_calls,
+        service.update_delivery_gaps,
+        service.status_as_of,
+        service.status_after_api_resets,
+        lines.repeated_signal_lines,
+        lines.silent_locations,
+        lines.approx_location_heavy_hitters,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_no_cross_products(spark, tables, job):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        job(spark, tables).explain("formatted")
+    formatted = buffer.getvalue()
+    assert "CartesianProduct" not in formatted
+    assert "NestedLoopJoin" not in formatted
