@@ -54,9 +54,9 @@ def parse_signal_json(
 
     With ``with_corrupt`` the struct carries ``_corrupt_record``, which is
     filled when the text is not one JSON object.  Empty or blank text gives a
-    NULL struct.
+    NULL struct.  Single quotes and bare ``NaN`` or ``Infinity`` are not JSON.
     """
-    options = {"mode": "PERMISSIVE"}
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     if with_corrupt:
         options["columnNameOfCorruptRecord"] = CORRUPT_FIELD
     return F.from_json(_col(value), signal_schema(fields, with_corrupt), options)
