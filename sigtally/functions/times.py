@@ -40,8 +40,11 @@ def flush_time(ts: str | Column, every_seconds: int = FLUSH_SECONDS) -> Column:
 
 
 def batch_label(ts: str | Column) -> Column:
-    """Flush time as ``yyyy-MM-dd-HH-mm-ss`` text (fractions dropped)."""
-    return F.date_format(_col(ts), LABEL_FORMAT)
+    """Flush time as ``yyyy-MM-dd-HH-mm-ss`` text (fractions dropped).
+
+    Built from the time's own text: formatting would go through the session
+    time zone, which skips and repeats hours."""
+    return F.translate(F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19), " :", "--")
 
 
 def label_time(label: str | Column) -> Column:
