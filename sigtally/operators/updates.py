@@ -26,7 +26,9 @@ from sigtally.functions.urls import (
 )
 
 # Optional sign and ASCII digits: the only accepted spelling of a count.
-COUNT_PATTERN = r"^[+-]?[0-9]+$"
+COUNT_PATTERN = r"^[+-]?[0-9]+\z"
+# A percent sign without two hexadecimal digits after it.
+BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 
 def parse_update_request(updates: DataFrame, keep: Sequence[str] = ("received_at", "batch_id")) -> DataFrame:
@@ -69,6 +71,7 @@ def parse_update_request(updates: DataFrame, keep: Sequence[str] = ("received_at
         F.coalesce(F.col("method") == F.lit("POST"), F.lit(False))
         & F.coalesce(url_path(target) == F.lit(UPDATE_PATH), F.lit(False))
         & url_decode("__q").isNotNull()
+        & ~F.col("__q").rlike(BAD_ESCAPE)
         & F.col("_loc").isNotNull()
         & F.col("_det").isNotNull()
         & F.col("_count").isNotNull()
@@ -101,6 +104,14 @@ def latest_counts(valid_updates: DataFrame, order: Sequence[str] = ("batch_id",
     )
 
 
+def newest_updates(valid_updates: DataFrame) -> DataFrame:
+    """The newest update of each (location, status), with its order; folding
+    its own output with more updates gives the newest of them all."""
+    return valid_updates.groupBy("id_location", "id_detected").agg(
+        F.max(update_order("batch_id", "received_at", "count")).alias("w")
+    ).select("id_location", "id_detected", "w.*")
+
+
 def status_from_updates(
     valid_updates: DataFrame, order: Sequence[str] = ("batch_id", "received_at", "count")
 ) -> DataFrame:

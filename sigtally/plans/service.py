@@ -16,11 +16,12 @@ from sigtally.functions.times import wall_clock
 from sigtally.operators import counts, service, updates
 from sigtally.operators.landing import write_quarantine
 from sigtally.operators.tables import commit_version, read_version
-from sigtally.plans.lines import STATUS_SCHEMA
 from sigtally.plans.lines import location_status as counted_status
 from sigtally.session import work_dir
 from sigtally.sources.tables import api_calls, count_updates
 
+WINNERS_SCHEMA = "id_location STRING, id_detected STRING, batch_id BIGINT, received_at TIMESTAMP_NTZ, count BIGINT"
+
 
 def parsed_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged update request, decoded and marked valid or not."""
@@ -50,12 +51,17 @@ def latest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_updates(parsed: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Fold valid updates into a new committed version of the status table;
-    invalid requests go to the quarantine.  Returns the published table."""
+    """Upsert valid updates into the published table; invalid requests go to
+    the quarantine.  Returns the published status.
+
+    The table keeps the newest update of each (location, status) with its
+    order, so updates may come in any number of runs, late or repeated, and
+    the status is the same as if all had come at once."""
     write_quarantine(parsed.where(~F.col("valid")), quarantine_dir)
-    status = updates.status_from_updates(parsed.where(F.col("valid")))
-    version = commit_version(status, table_dir, note="updates")
-    return read_version(parsed.sparkSession, table_dir, STATUS_SCHEMA, version)
+    known = read_version(parsed.sparkSession, table_dir, WINNERS_SCHEMA)
+    newest = updates.newest_updates(known.unionByName(parsed.where(F.col("valid")).select(known.columns)))
+    version = commit_version(newest, table_dir, note="updates")
+    return updates.status_from_updates(read_version(parsed.sparkSession, table_dir, WINNERS_SCHEMA, version))
 
 
 def publish_status_from_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
