@@ -58,6 +58,7 @@ def read_landing_stream(
     landing_root: str,
     files_per_batch: int | None = None,
     glob: str = DEFAULT_GLOB,
+    max_file_age: str = "7d",
 ) -> DataFrame:
     """Stream every line of every new landed file, exactly once.
 
@@ -69,8 +70,9 @@ def read_landing_stream(
     reader = spark.readStream.format("text").option("wholetext", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    # Files are never too old to read: a late file is still new data.
-    reader = reader.option("maxFileAge", "3650d")
+    # A late file becomes visible with a new modification time, so this only
+    # bounds how many files the driver remembers.
+    reader = reader.option("maxFileAge", max_file_age)
     files = reader.load(f"{landing_root.rstrip('/')}/{glob}")
     return split_file_lines(files.select("value", "_metadata"), qualified(spark, landing_root))
 
