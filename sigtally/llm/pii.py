@@ -69,10 +69,14 @@ def _figures(stream: Column, start: Column, length: int = 1) -> Column:
 
 
 def _reshaped(mention: Column, stream: Column) -> Column:
-    """Other figures and letters in the same places; a country code and key prefix stay."""
+    """Other figures and letters in the same places; a country code and key prefix stay.
+
+    The n-th figure or letter depends on n and not on the marks between them,
+    so one number gets one surrogate however it is punctuated."""
     head = F.regexp_extract(mention, r"^(\+\d{1,3}|sk|pk|ghp|AKIA|)", 1)
     letter = lambda i: F.translate(F.substr(stream, i, F.lit(1)), "0123456789", "abcdefabcd")
-    at = lambda i: i % 128 + 1
+    before = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i), "[^0-9A-Za-z]", ""))
+    at = lambda i: before(i) % 128 + 1
     swap = lambda c, i: (
         F.when(i < F.length(head), c)
         .when(c.rlike("[0-9]"), _figures(stream, at(i)))
