@@ -53,7 +53,8 @@ def similar_components(docs: DataFrame, ngram: int = 3, percent: int = 90) -> Da
     single shingles would put all documents that quote one passage into one
     list.)  Each list ties its sets to its first one, if their sketches are
     anywhere near the wanted similarity, and sets tied together are compared
-    exactly, in groups of bounded size."""
+    exactly, in groups of bounded size.  Tables of sets grow with the corpus, so
+    they are merge-joined at every size and never sent to all tasks."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(docs.mapInPandas(_signer(ngram, percent), SIGNED), "shingle-sketches")
@@ -98,12 +99,13 @@ def _signer(ngram: int, percent: int):
 
 def _families(signed: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """(node, component) of sets that lists tie together, directly or through others."""
-    distinct = stored(signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "distinct-sets")
+    first = firsts.select(F.col("first").alias("doc_id")).hint("merge")
+    distinct = stored(signed.join(first, "doc_id", "left_semi"), "distinct-sets")
     lists = distinct.select("doc_id", F.explode("keys").alias("key"))
     heads = stored(lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1"), "list-heads")
     ties = lists.join(heads, "key").where("doc_id != head").select("doc_id", "head").distinct()
-    sketch = distinct.select("doc_id", "sketch")
-    pairs = ties.join(sketch, "doc_id").join(sketch.select(F.col("doc_id").alias("head"), F.col("sketch").alias("head_sketch")), "head")
+    sketch = distinct.select("doc_id", "sketch").hint("merge")
+    pairs = ties.join(sketch, "doc_id").join(sketch.select(F.col("doc_id").alias("head"), F.col("sketch").alias("head_sketch")).hint("merge"), "head")
     return connected_components(pairs.mapInPandas(_near(percent / 100 - SLACK), "src long, dst long"), "set-families")
 
 
@@ -123,7 +125,7 @@ def _exact_links(docs: DataFrame, families: DataFrame, ngram: int, percent: int)
 
     A family of more than ``GROUP_SHINGLES`` shingles is dealt into blocks, and
     every pair of blocks is a group of its own."""
-    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).hint("merge")
     expand = lambda batches: (
         pd.DataFrame({"family": b["family"], "doc_id": b["doc_id"], "tokens": [shingles(t, ngram).tobytes() for t in b["text"]]})
         for b in batches
