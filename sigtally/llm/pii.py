@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,19 @@ def entity_of(mention: Column) -> Column:
     return F.concat(kind, F.lit(":"), F.lower(F.coalesce(value, mention)))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed, and held in the plan, only once."""
+    return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
+
+
 def surrogate(mention: Column, key: str, attempt: Column) -> Column:
     """The replacement of ``mention``: of the same kind, script, gender and format."""
     digest = lambda value: F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), value).cast("binary"), 512)
-    stream = digest(entity_of(mention))
-    kind = kind_of(mention)
+    facts = F.struct(kind_of(mention).alias("kind"), digest(entity_of(mention)).alias("stream"))
+    return bound(facts, lambda known: _drawn(mention, known["kind"], known["stream"], digest))
+
+
+def _drawn(mention: Column, kind: Column, stream: Column, digest: Callable[[Column], Column]) -> Column:
     octet = lambda i: (F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     address = F.concat(
         F.translate(F.substring(stream, 1, 12), "0123456789", "ghijklmnop"), F.lit("."), _figures(stream, F.lit(20), 2), F.lit("@example.org")
@@ -87,7 +97,7 @@ def _reshaped(mention: Column, stream: Column) -> Column:
     return F.array_join(F.transform(F.split(mention, ""), swap), "")
 
 
-def _name(mention: Column, digest) -> Column:
+def _name(mention: Column, digest: Callable[[Column], Column]) -> Column:
     """The title as it was, then a name for each name; given names show the title's gender."""
     words = F.split(mention, " ")
     script = lambda of: {s: of(s) for s in SYLLABLES}
@@ -96,9 +106,9 @@ def _name(mention: Column, digest) -> Column:
     gender = lambda s: F.when(title.isin(TITLES["m"]), ENDINGS[s]["m"]).when(title.isin(TITLES["f"]), ENDINGS[s]["f"]).otherwise(ENDINGS[s]["x"])
 
     def made(word: Column, ending: Column) -> Column:
-        bits = digest(F.concat(F.lit("person:"), F.lower(word)))
-        part = lambda s, i: F.get(F.array(*map(F.lit, SYLLABLES[s])), F.conv(F.substring(bits, i + 1, 1), 16, 10).cast("int"))
-        return F.concat(F.initcap(pick(script(lambda s: F.concat(*[part(s, i) for i in range(5)])))), ending)
+        part = lambda bits, s, i: F.get(F.array(*map(F.lit, SYLLABLES[s])), F.conv(F.substring(bits, i + 1, 1), 16, 10).cast("int"))
+        spelled = lambda bits: pick(script(lambda s: F.concat(*[part(bits, s, i) for i in range(5)])))
+        return F.concat(F.initcap(bound(digest(F.concat(F.lit("person:"), F.lower(word))), spelled)), ending)
 
     family = made(F.element_at(words, -1), F.lit(""))
     given = made(F.get(words, F.lit(1)), pick(script(gender)))
