@@ -5,13 +5,14 @@
 ``count_updates``   one row per count-update request the service received
 ``api_calls``       one row per user call to the service
 ``source_settings`` one row per line of a load generator's property file
+``batch_files``     one row per landed file and micro-batch that read it
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("signal_lines", "signal_posts", "count_updates", "api_calls", "source_settings")
+TABLES = ("signal_lines", "signal_posts", "count_updates", "api_calls", "source_settings", "batch_files")
 
 
 def table_path(tables_dir: str, name: str) -> str:

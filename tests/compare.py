@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("signal_lines", "signal_posts", "count_updates", "api_calls", "source_settings")
+TABLES = ("signal_lines", "signal_posts", "count_updates", "api_calls", "source_settings", "batch_files")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
