@@ -23,7 +23,7 @@ from sigtally.session import work_dir
 from sigtally.sources.tables import signal_lines
 
 STATUS_SCHEMA = "id_location STRING, functional BIGINT, failed BIGINT"
-MERGED_FILES_SCHEMA = "file_path STRING"
+MERGED_FILES_SCHEMA = "file_path STRING, file_modified TIMESTAMP_NTZ"
 
 
 def _signals(spark: SparkSession, tables_dir: str, fields, keep=()) -> DataFrame:
@@ -185,20 +185,32 @@ def backfill_location_status(spark: SparkSession, tables_dir: str, table_dir: st
     return backfill_status_table(signal_lines(spark, tables_dir), table_dir or work_dir(spark, "status"))
 
 
+def unmerged_lines(lines: DataFrame, newest_files: DataFrame) -> DataFrame:
+    """The lines of files that became visible after ``newest_files``, or at the
+    same moment under another path.
+
+    The moment is a literal, so that the scan skips the history before it."""
+    moment = newest_files.agg(F.max("file_modified").cast("string")).first()[0]
+    if moment is None:
+        return lines
+    recent = lines.where(F.col("file_modified") >= wall_clock(moment))
+    return recent.join(newest_files.select("file_path"), on="file_path", how="left_anti")
+
+
 def merge_new_files(lines: DataFrame, table_dir: str) -> DataFrame:
     """Add the counts of files not merged before to the status table.
 
     Each committed version of the table holds two parts: ``status`` and
-    ``files`` (the file paths merged so far).  New lines are found with an
-    anti join against ``files``; their per-location counts are added to the
-    previous status with a union and a sum keyed by location.  Both parts are
-    committed together, so a crash never leaves counted files unrecorded,
-    and a rerun with no new files changes nothing."""
+    ``newest_files`` (the merged files with the latest ``file_modified``, which
+    mark how far the table has come).  The per-location counts of newer files
+    are added to the previous status with a union and a sum keyed by location.
+    Both parts are committed together, so a crash never leaves counted files
+    unrecorded, and a rerun with no new files changes nothing."""
     spark = lines.sparkSession
-    merged = read_version(spark, table_dir, MERGED_FILES_SCHEMA, part="files")
-    new_lines = lines.join(merged, on="file_path", how="left_anti")
-    new_files = new_lines.select("file_path").distinct()
-    if new_files.isEmpty():
+    merged = read_version(spark, table_dir, MERGED_FILES_SCHEMA, part="newest_files")
+    new_lines = unmerged_lines(lines, merged)
+    moment = new_lines.agg(F.max("file_modified").cast("string")).first()[0]
+    if moment is None:
         return read_version(spark, table_dir, STATUS_SCHEMA, part="status")
     delta = counts.location_status(parse.parse_lines(new_lines, fields=("id_location", "id_detected")))
     old = read_version(spark, table_dir, STATUS_SCHEMA, part="status")
@@ -206,7 +218,9 @@ def merge_new_files(lines: DataFrame, table_dir: str) -> DataFrame:
         F.sum("functional").cast("bigint").alias("functional"),
         F.sum("failed").cast("bigint").alias("failed"),
     )
-    version = commit_version({"status": updated, "files": merged.unionByName(new_files)}, table_dir, note="merge")
+    files_seen = merged.unionByName(new_lines.select("file_path", "file_modified"))
+    newest = files_seen.where(F.col("file_modified") == wall_clock(moment)).distinct()
+    version = commit_version({"status": updated, "newest_files": newest}, table_dir, note="merge")
     return read_version(spark, table_dir, STATUS_SCHEMA, version, part="status")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sigtally.operators import counts, parse
 from sigtally.operators.tables import latest_version
-from sigtally.plans.lines import merge_new_files
+from sigtally.plans.lines import merge_new_files, unmerged_lines
 from sigtally.plans.service import parsed_update_log
 from sigtally.operators.updates import status_from_updates
 from sigtally.streaming import logs
@@ -25,6 +25,23 @@ def test_merge_twice_counts_once(spark, tables, scratch):
     assert sorted(first.collect(), key=repr) == sorted(again.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def test_a_file_that_shares_the_newest_moment_is_merged_once(spark, scratch):
+    line = '{"id_location":"A","id_detected":"None"}'
+    rows = [("landing/n1/a.txt", "2026-03-02 00:00:00.5", line), ("landing/n1/b.txt", "2026-03-02 00:00:00.5", line)]
+    lines = spark.createDataFrame(rows, "file_path string, file_modified string, value string")
+    lines = lines.withColumn("file_modified", F.col("file_modified").cast("timestamp_ntz"))
+    merge_new_files(lines.where("file_path LIKE '%a.txt'"), f"{scratch}/merged")
+    for _ in range(2):
+        assert merge_new_files(lines, f"{scratch}/merged").collect() == [("A", 2, 0)]
+
+
+def test_merging_scans_only_newer_files(spark, tables, capsys):
+    lines = spark.read.parquet(f"{tables}/signal_lines.parquet")
+    newest = lines.where(F.col("file_modified") < F.lit("2026-03-10").cast("timestamp_ntz")).select("file_path", "file_modified")
+    unmerged_lines(lines, newest).explain("formatted")
+    assert "GreaterThanOrEqual(file_modified" in capsys.readouterr().out
+
+
 def test_update_stream_restart(spark, tables, scratch):
     updates = spark.read.parquet(f"{tables}/count_updates.parquet")
     folder = f"{scratch}/updates"
