@@ -20,6 +20,7 @@ MISSED = 1e-5
 SLACK = 0.25
 GROUP_SHINGLES = 2_000_000
 BLOCK = 256
+LIST_BLOCK = 1024
 LIKELY_BASES = 8
 
 _SCATTER = np.random.default_rng(9).integers(0, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -52,8 +53,9 @@ def similar_components(docs: DataFrame, ngram: int = 3, percent: int = 90) -> Da
     linked pair shares no list with a probability below ``MISSED``.  (Lists of
     single shingles would put all documents that quote one passage into one
     list.)  Each list ties its sets to its first one, if their sketches are
-    anywhere near the wanted similarity, and sets tied together are compared
-    exactly, in groups of bounded size.  Tables of sets grow with the corpus, so
+    anywhere near the wanted similarity, and then those sets to one another that
+    are still apart and near.  Sets tied together are compared exactly, in groups
+    of bounded size.  Tables of sets grow with the corpus, so
     they are merge-joined at every size and never sent to all tasks."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -106,7 +108,51 @@ def _families(signed: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     ties = lists.join(heads, "key").where("doc_id != head").select("doc_id", "head").distinct()
     sketch = distinct.select("doc_id", "sketch").hint("merge")
     pairs = ties.join(sketch, "doc_id").join(sketch.select(F.col("doc_id").alias("head"), F.col("sketch").alias("head_sketch")).hint("merge"), "head")
-    return connected_components(pairs.mapInPandas(_near(percent / 100 - SLACK), "src long, dst long"), "set-families")
+    least = percent / 100 - SLACK
+    tied = connected_components(pairs.mapInPandas(_near(least), "src long, dst long"), "tied-to-heads")
+    others = lists.join(heads.where("n > 2"), "key").where("doc_id != head").select("key", "doc_id")
+    more = _ties_past_heads(others, tied, sketch, least)
+    return connected_components(tied.toDF("src", "dst").union(more), "set-families")
+
+
+def _ties_past_heads(others: DataFrame, tied: DataFrame, sketch: DataFrame, least: float) -> DataFrame:
+    """Ties (src, dst) between sets of one list that its head left apart.
+
+    ``others`` has the sets of each list but its head.  Most lists are done,
+    because their sets are tied already.  The rest are dealt into blocks of
+    about ``LIST_BLOCK`` sets, and every pair of blocks is a group of its own."""
+    label = tied.select(F.col("node").alias("doc_id"), "component").hint("merge")
+    others = others.join(label, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("family"))
+    others = stored(others, "list-families")
+    blocks = F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks")
+    apart = others.groupBy("key").agg(blocks, F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+    dealt = others.join(stored(apart.select("key", "blocks"), "lists-apart"), "key").join(sketch, "doc_id")
+    dealt = dealt.withColumn("a", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("key", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "doc_id", "family", "sketch")
+
+    def tie(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(near_families(group, least), columns=["src", "dst"], dtype="int64")
+
+    return dealt.groupBy("key", "a", "b").applyInPandas(tie, "src long, dst long")
+
+
+def near_families(group: pd.DataFrame, least: float) -> list[tuple[int, int]]:
+    """Ties that connect the families of ``group`` (doc_id, family, sketch) as all near pairs do.
+
+    The largest family comes last, as its sets need no comparison with one another."""
+    sizes = group.groupby("family")["doc_id"].transform("size")
+    group = group.assign(size=sizes).sort_values(["size", "family"])
+    docs, label = group["doc_id"].to_numpy(), group["family"].to_numpy(copy=True)
+    sketches = np.frombuffer(b"".join(group["sketch"]), np.uint16).reshape(len(group), -1)
+    ties = []
+    for i in range(len(group) - int(sizes.max())):
+        rest = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
+        for j in rest[(sketches[rest] == sketches[i]).mean(axis=1) >= least]:
+            if label[j] != label[i]:
+                ties.append((int(docs[i]), int(docs[j])))
+                label[label == label[j]] = label[i]
+    return ties
 
 
 def _near(least: float):

@@ -81,6 +81,27 @@ def test_links_similar_texts_and_no_others(texts, monkeypatch):
         assert got == components_by_force(given, ngram, percent)
 
 
+def test_links_a_pair_among_older_half_similar_texts(texts, monkeypatch):
+    pick = random.Random(11)
+    rows, pairs = [], []
+    for topic in range(6):
+        word = lambda: f"t{topic}w{pick.randrange(5000)}"
+        base = [word() for _ in range(150)]
+        for changes in [15] * 200 + [0, 2]:
+            own = list(base)
+            for at in pick.sample(range(0, 150, 3), changes):
+                own[at] = word()
+            rows.append(" ".join(own))
+        pairs.append((len(rows) - 2, len(rows) - 1))
+    docs = texts(*rows)
+    want = components_by_force(list(enumerate(rows)), 3, 90)
+    assert all(want[a][1] == want[b][1] for a, b in pairs)
+    for size in (jaccard_join.LIST_BLOCK, 20):
+        monkeypatch.setattr(jaccard_join, "LIST_BLOCK", size)
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_components(docs, 3, 90).collect()}
+        assert got == want
+
+
 def test_components_of_chains_stars_and_odd_edges(spark):
     edges = [(i, i + 1) for i in range(20, 40)] + [(5, i) for i in range(1, 10)] + [(3, 3), (None, 4), (50, None), (1, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
