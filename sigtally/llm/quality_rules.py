@@ -10,6 +10,9 @@ from sigtally.llm.work import stored
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# A word distance is strange this many spreads above the median of its language and length.
+SPREADS = 5
+LEAST_COMPARED = 50
 
 
 def judge_quality(
@@ -25,7 +28,9 @@ def judge_quality(
     those of all passing documents of the same language by Jensen-Shannon
     distance (base 2, 0 to 1).  A document is kept if it passes the fixed
     limits and neither distance is above its maximum, (a, b) standing for
-    a + b / sqrt(words) because short texts stray further by chance.  Documents
+    a + b / sqrt(words) because short texts stray further by chance.  The word
+    distance must also be usual among the passing documents of the same language
+    and similar length, if there are ``LEAST_COMPARED`` of them.  Documents
     of fewer than ``min_judged_words`` words are judged by the fixed limits alone.  A null text counts as empty and fails; a null
     language is a language of its own; repeated rows are judged alike."""
     counts = text_statistics(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")), ["doc_id", "lang"])
@@ -37,12 +42,27 @@ def judge_quality(
         jensen_shannon("classes", "usual_classes").alias("class_distance"),
         jensen_shannon("common", "usual_common").alias("word_distance"),
     )
+    judged = stored(judged.withColumn("length_class", F.floor(F.log2(F.greatest("n_words", F.lit(1))))), "distances")
+    judged = judged.join(F.broadcast(usual_word_distances(judged.where("NOT base_failed"))), ["lang", "length_class"], "left")
     limit = lambda a, b: F.lit(a) + F.lit(b) / F.sqrt("n_words")
     strange = (F.col("class_distance") > limit(*max_class_distance)) | (
-        F.col("word_distance") > limit(*max_word_distance)
+        F.col("word_distance") > F.least(limit(*max_word_distance), "usual_limit")
     )
     return judged.withColumn(
         "kept", ~F.col("base_failed") & ((F.col("n_words") < min_judged_words) | ~F.coalesce(strange, F.lit(False)))
+    ).drop("length_class", "usual_limit")
+
+
+def usual_word_distances(judged: DataFrame) -> DataFrame:
+    """The largest usual word distance by language and length class.
+
+    The spread is taken below the median, where strange texts do not widen it."""
+    low, middle = (F.get(F.percentile_approx("word_distance", [0.16, 0.5], 1000), F.lit(i)) for i in (0, 1))
+    return (
+        judged.groupBy("lang", "length_class")
+        .agg((middle + SPREADS * (middle - low)).alias("usual_limit"), F.count("*").alias("n"))
+        .where(F.col("n") >= LEAST_COMPARED)
+        .drop("n")
     )
 
 

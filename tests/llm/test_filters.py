@@ -33,6 +33,15 @@ def test_quality_counts_match_brute_force(texts, small_docs):
             assert not (r.base_failed and r.kept)
 
 
+def test_quality_rules_tell_held_out_documents_apart(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    rows = judge_quality(spark.read.parquet(f"{folder}/documents.parquet")).join(labels, "doc_id")
+    held = rows.where("doc_id % 3 = 1 AND n_words >= 50 AND NOT base_failed")
+    kept = {r.quality: r.share for r in held.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.995 and kept[0] < 0.1
+
+
 def test_quality_model_is_right_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = document_features(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id"])
