@@ -14,6 +14,27 @@ TITLES = {
     "f": "Mrs Ms Miss Frau Madame Señora Госпожа".split(),
     "x": "Dr Prof".split(),
 }
+# Country calling codes.
+CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
+MARKS = r"[ .()/-]{0,3}"
+PHONES = [
+    # International; where the length is fixed, a number that follows is left alone.
+    rf"\+(?:[17](?:{MARKS}\d){{10}}|3[34] ?(?:\(0\))?(?:{MARKS}\d){{9}}|44 ?(?:\(0\))?(?:{MARKS}\d){{10}}|{CODE}(?:{MARKS}\d){{6,12}})",
+    # Any three groups.
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}",
+    # National ones do not start within a date, a time or a decimal number.
+    r"(?<!\d[.,/:-])(?:"
+    + "|".join(
+        [
+            r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})",  # French
+            r"\(?0[1-9]\d{1,3}\)?[ /-]{0,3}(?:\d{3,4}[ -]?\d{2,5}|\d\d(?: \d\d){2,3})",  # German, British
+            r"(?:1[ .-]?\(?\d|\(?[2-9])\d\d\)?[ .-]?\d{3}[ .-]?\d{4}",  # North American
+            r"[6-9]\d\d(?:[ .-]?\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}",  # Spanish
+            r"(?:8[ -]?\(?\d{3}\)?|\(\d{3}\))[ -]?\d{3}[ -]?\d\d[ -]?\d\d",  # Russian
+        ]
+    )
+    + ")",
+]
 NAME = r"\p{Lu}[\p{L}'-]+"
 
 # A token starts where no token character stands before it, so that each is tried once.
@@ -21,13 +42,13 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}_-])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA)[A-Za-z0-9_-]{16,})(?![\p{L}\p{N}_-])",
     "ip": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?![\p{L}\p{N}])",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PHONES)})(?![\p{{L}}\p{{N}}])",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "person": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(t for group in TITLES.values() for t in group)})\.? {NAME}(?: {NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 # Cheap test that every text with an entity passes.
-HINT = rf"[0-9@]|{'|'.join(t for group in TITLES.values() for t in group)}"
+HINT = rf"[0-9@]|(?:sk|pk|ghp|AKIA)[A-Za-z_-]{{16}}|[a-f]{{32}}|[A-F]{{32}}|{'|'.join(t for group in TITLES.values() for t in group)}"
 
 SYLLABLES = {
     "latin": "ba de fi go ka le mi no pa re si to va we xi zo".split(),
@@ -70,7 +91,7 @@ def _drawn(mention: Column, kind: Column, stream: Column, digest: Callable[[Colu
         F.when(kind == "email", address)
         .when(kind == "ip", F.concat_ws(".", *[octet(i) for i in range(4)]))
         .when(kind == "person", _name(mention, digest))
-        .otherwise(_reshaped(mention, stream))
+        .otherwise(_reshaped(mention, kind, stream))
     )
 
 
@@ -78,12 +99,13 @@ def _figures(stream: Column, start: Column, length: int = 1) -> Column:
     return F.translate(F.substr(stream, start, F.lit(length)), "abcdef", "012345")
 
 
-def _reshaped(mention: Column, stream: Column) -> Column:
-    """Other figures and letters in the same places; a country code and key prefix stay.
+def _reshaped(mention: Column, kind: Column, stream: Column) -> Column:
+    """Other figures and letters in the same places; a country code, trunk figure and key prefix stay.
 
     The n-th figure or letter depends on n and not on the marks between them,
     so one number gets one surrogate however it is punctuated."""
-    head = F.regexp_extract(mention, r"^(\+\d{1,3}|sk|pk|ghp|AKIA|)", 1)
+    start = lambda pattern: F.regexp_extract(mention, pattern, 0)
+    head = F.when(kind == "phone", start(rf"^(?:\+{CODE}|\(?0?[1-9]?)")).otherwise(start("^(?:sk|pk|ghp|AKIA|)"))
     letter = lambda i: F.translate(F.substr(stream, i, F.lit(1)), "0123456789", "abcdefabcd")
     before = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i), "[^0-9A-Za-z]", ""))
     at = lambda i: before(i) % 128 + 1

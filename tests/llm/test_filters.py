@@ -120,3 +120,25 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_kind(texts):
     assert got[3:6] == [None, "", "nothing on 2024-01-02, 3.14"]
     one, two = got[6].split(" and ")
     assert one != two and one in got[2] and one != "10.0.0.1"
+
+
+def test_finds_phone_numbers_in_usual_formats_of_each_language(texts):
+    # Made-up numbers and key.
+    phones = {
+        "en": ["+15551234567", "5551234567", "(017)555-7713", "+1 (974) 555-3436", "1-800-555-1234", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958"],
+        "fr": ["+33 1 23 45 67 89", "06 12 34 56 78", "06.12.34.56.78", "0612345678"],
+        "de": ["+49 30 901820", "030 901820", "030/901820", "0171 1234567"],
+        "es": ["+34 612 345 678", "612345678", "91 123 45 67"],
+        "ru": ["+7 912 345-67-89", "8 (912) 345-67-89"],
+    }
+    phones = [phone for of in phones.values() for phone in of]
+    others = ["2024-01-02 12:30:00", "01.02.2024 12:30", "3.1415926535", "1700000000", "07/2024 12"]
+    key = "sk" + "abcdefgh" * 3
+    got = [r.text for r in replace_personal_data(texts(*[f"x {t} y" for t in phones + others], key, "+15551234567, +1 555 123 4567"), "key").orderBy("doc_id").collect()]
+    shape = lambda t: re.sub(r"\d", "0", t)
+    for phone, new in zip(phones, got):
+        assert new != f"x {phone} y" and shape(new) == shape(f"x {phone} y")
+        assert sum(a != b for a, b in zip(new, f"x {phone} y")) > 3, phone
+    assert got[len(phones) : -2] == [f"x {t} y" for t in others]
+    assert got[-2] != key
+    assert len({re.sub(r"\D", "", t) for t in got[-1].split(",")}) == 1
