@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigtally.llm.decontaminate import find_leaks
+from sigtally.llm.divergence import source_divergence
 from sigtally.llm.jaccard_join import similar_components
 from sigtally.llm.pieces import default_model, encode, piece_table
 from sigtally.llm.pii import replace_personal_data
 from sigtally.llm.quality_model import QuadraticDiscriminant, document_features, features
 from sigtally.llm.quality_rules import judge_quality
+from sigtally.llm.simhash import near_components
 from sigtally.llm.suffix_dedup import remove_repeats
+from sigtally.llm.whitening import whiten
 from sigtally.llm.work import stored
 from sigtally.sources.tables import read_table
 
@@ -74,3 +77,18 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back.select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.col("text").eqNullSafe(F.col("decoded")).alias("lossless")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return near_components(read_table(spark, tables_dir, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the words of each source differ from those of the others in its language."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in the first 16 whitened components."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
