@@ -10,6 +10,9 @@ invisible to plain Parquet readers of the table folder.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def publish_folder(spark: SparkSession, table_dir: str, name: str, write: Callable[[str], None]) -> bool:
+    """Make the folder ``table_dir/name`` appear at once, with all that ``write(path)`` puts there.
+
+    The data is written to a hidden folder and renamed into place.  A folder that
+    is there already came about in the same way, so it is whole and stays; then
+    nothing is published and the result is False."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    staged, final = fs_path(f"{table_dir}/_staged/{uuid.uuid4().hex}"), fs_path(f"{table_dir}/{name}")
+    write(staged.toString())
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        fs.delete(staged, True)
+        return False
+    fs.mkdirs(final.getParent())
+    if not fs.rename(staged, final):
+        raise OSError(f"{staged} could not be renamed to {final}")
+    return True
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """Newest committed version of a versioned table, or None."""
     commits = f"{table_dir}/{COMMITS}"

@@ -1,22 +1,20 @@
 """The landing folder: JSON-lines files, one per node and 5-second flush.
 
-Files are read whole (``wholetext``) and split into lines here, so every
-line keeps its exact text (a ``\\r`` inside a line is data, not a break) and
-its 1-based line number.  ``file_path`` is the path relative to the landing
-root, e.g. ``landing/node-00/2026-03-01-00-13-35.txt``.
+Only a line feed ends a line, so every line keeps its exact text (a ``\\r``
+inside a line is data) and has a 1-based number.  Large files are read by many
+tasks.  ``file_path`` is the path relative to the landing root, e.g.
+``landing/node-00/2026-03-01-00-13-35.txt``.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sigtally.session import bound_file_listing
 
-LINES_SCHEMA = "file_path STRING, line_no INT, value STRING"
 # Landed files sit at <root>/landing/<node>/<label>.txt.
 DEFAULT_GLOB = "*/*/*.txt"
 # A local path may be spelled file:/x or file:///x; both become /x.
@@ -38,19 +36,25 @@ def _relative(full_path: Column, root_uri: str) -> Column:
     return F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(full_path)
 
 
-def split_file_lines(files: DataFrame, root_uri: str) -> DataFrame:
-    """``(file_path, line_no, value)`` from whole-file rows (``value`` plus
-    ``_metadata``).  A final line break does not start another line; an
-    empty file has no lines."""
-    content = F.col("value")
-    parts = F.split(content, "\n", -1)
-    lines = F.when(content == F.lit(""), F.array().cast(T.ArrayType(T.StringType()))).when(
-        content.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
+def _lines(files: DataFrame, root_uri: str) -> DataFrame:
     return files.select(
         _relative(F.col("_metadata.file_path"), root_uri).alias("file_path"),
-        F.posexplode(lines).alias("pos", "value"),
-    ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "value",
+    )
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``(file_path, line_no, value)`` from lines with ``block_start`` and ``row``.
+
+    ``row`` rises by one from line to line within a block.  A line's number is its
+    place in the block after the lines of all earlier blocks of the file, so the
+    blocks of a large file are read apart, and only their sizes are put together."""
+    block = ["file_path", "block_start"]
+    sizes = lines.groupBy(*block).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*block, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, block).select("file_path", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "value")
 
 
 def read_landing_stream(
@@ -60,21 +64,20 @@ def read_landing_stream(
     glob: str = DEFAULT_GLOB,
     max_file_age: str = "7d",
 ) -> DataFrame:
-    """Stream every line of every new landed file, exactly once.
+    """Stream every line of every new landed file once, as ``(file_path, block_start, value)``.
 
     Files are taken oldest modification time first; with
     ``files_per_batch`` each micro-batch holds at most that many files.
     The stream's checkpoint records which files were read, so a restart
-    neither repeats nor skips one."""
+    does not repeat one.  A file whose modification time is more than
+    ``max_file_age`` before that of the newest file read is skipped, which bounds how
+    many files the driver remembers; ``skipped_files`` finds such files."""
     bound_file_listing(spark)
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", max_file_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    # A late file becomes visible with a new modification time, so this only
-    # bounds how many files the driver remembers.
-    reader = reader.option("maxFileAge", max_file_age)
     files = reader.load(f"{landing_root.rstrip('/')}/{glob}")
-    return split_file_lines(files.select("value", "_metadata"), qualified(spark, landing_root))
+    return _lines(files.select("value", "_metadata"), qualified(spark, landing_root))
 
 
 def read_landing(spark: SparkSession, landing_root: str, name_glob: str = "*.txt") -> DataFrame:
@@ -86,9 +89,17 @@ def read_landing(spark: SparkSession, landing_root: str, name_glob: str = "*.txt
     of its own."""
     files = (
         spark.read.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", name_glob)
         .load(landing_root)
     )
-    return split_file_lines(files.select("value", "_metadata"), qualified(spark, landing_root))
+    lines = _lines(files.select("value", "_metadata"), qualified(spark, landing_root))
+    return numbered_lines(lines.withColumn("row", F.monotonically_increasing_id()))
+
+
+def skipped_files(spark: SparkSession, landing_root: str, read: DataFrame) -> DataFrame:
+    """``(file_path, modified)`` of landed files, other than empty ones, that have no line in ``read``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root).where("length > 0")
+    path = _relative(F.col("path"), qualified(spark, landing_root)).alias("file_path")
+    return files.select(path, F.col("modificationTime").alias("modified")).join(read.select("file_path"), "file_path", "left_anti")

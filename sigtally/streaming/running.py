@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigtally.functions.status import failed_count, functional_count, is_recognised
 from sigtally.operators.parse import parse_lines
-from sigtally.streaming.publish import BATCHES_PER_GROUP, claim_table, compact_published, write_changelog_batch
+from sigtally.sources.landing import numbered_lines, qualified
+from sigtally.streaming.publish import claim_table, compact_published, write_batch
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
@@ -43,14 +44,16 @@ def running_total(lines: DataFrame) -> DataFrame:
     return signals.agg(F.count_if(is_recognised()).alias("total_events"))
 
 
+LOCAL_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def stream_settings(spark: SparkSession, n: int | None = None, rocksdb: bool = False) -> Iterator[None]:
+def stream_settings(spark: SparkSession, checkpoint: str, n: int | None = None, rocksdb: bool = False) -> Iterator[None]:
     """Settings a query takes when it starts: ``n`` state partitions, and
     optionally the RocksDB state store, which keeps state off the JVM heap
-    when there are many locations.
+    when there are many locations.  For a checkpoint on a local disk, also a way
+    to write it that starts no shell process for every file.
 
     A query fixes its shuffle (and state store) partitioning and provider in
     its checkpoint when it first starts; size them for the expected number
@@ -58,6 +61,8 @@ def stream_settings(spark: SparkSession, n: int | None = None, rocksdb: bool = F
     settings = {}
     if n:
         settings["spark.sql.shuffle.partitions"] = str(n)
+    if qualified(spark, checkpoint).startswith("file:"):
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = LOCAL_CHECKPOINTS
     if rocksdb:
         settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -100,7 +105,7 @@ def start_batches(
     )
     if name:
         writer = writer.queryName(name)
-    with stream_settings(stream.sparkSession, partitions, rocksdb):
+    with stream_settings(stream.sparkSession, checkpoint, partitions, rocksdb):
         return with_trigger(writer, available_now, every).start()
 
 
@@ -125,7 +130,7 @@ def start_changelog(
     claim_table(lines.sparkSession, table_dir, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changelog_batch(batch, batch_id, table_dir)
+        write_batch(batch, batch_id, table_dir)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_published(batch.sparkSession, table_dir, batch_id - 1)
 
@@ -141,22 +146,9 @@ def start_changelog(
 
 
 def append_batches(out_dir: str, columns: tuple[str, ...]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that stores each batch's rows, tagged with
-    ``batch_id``, as partition ``batch_group=G/batch_id=N`` (replaced on
-    replay; groups as in the changelog table)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(*columns)
-            .withColumn("batch_group", F.lit(batch_id // BATCHES_PER_GROUP).cast("bigint"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_group", "batch_id")
-            .parquet(out_dir)
-        )
-
-    return handle
+    """A ``foreachBatch`` handler that stores these columns of each batch once,
+    as a partition like those of the changelog table."""
+    return lambda batch, batch_id: write_batch(batch.select(*columns), batch_id, out_dir)
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -184,14 +176,20 @@ def start_total_history(
     return start_batches(running_total(lines), handle, checkpoint, available_now=available_now, partitions=partitions)
 
 
-def start_line_copy(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Copy the raw line stream into a Parquet table with Spark's
-    exactly-once file sink."""
-    writer = (
-        lines.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-    )
-    with stream_settings(lines.sparkSession):
-        return with_trigger(writer, available_now, None).start()
+def start_line_copy(
+    lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, every: str | None = None
+) -> StreamingQuery:
+    """Copy every line of the stream into a table, each exactly once; ``read_line_copy`` reads it.
+
+    Rows are stored with their order in the batch and not with line numbers,
+    which take a look at all parts of a file."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("row", F.monotonically_increasing_id()), batch_id, out_dir)
+
+    return start_batches(lines, handle, checkpoint, output_mode="append", available_now=available_now, every=every)
+
+
+def read_line_copy(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(file_path, line_no, value) of all lines that ``start_line_copy`` stored."""
+    return numbered_lines(read_batches(spark, out_dir, "file_path STRING, block_start BIGINT, value STRING, row BIGINT"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from sigtally.sources.landing import read_landing, read_landing_stream
+from sigtally.sources.landing import read_landing, read_landing_stream, skipped_files
 from sigtally.streaming import logs, publish, push, running
 
 # Three made-up landed files, one micro-batch each.
@@ -65,9 +65,9 @@ def test_changelog_rows_restart_and_reset(spark, scratch):
 def test_replayed_batch_changes_nothing(spark, scratch):
     table = f"{scratch}/table"
     batch = spark.createDataFrame([("A", "None", 2), ("B", "Nan", 1)], "id_location STRING, id_detected STRING, count BIGINT")
-    publish.write_changelog_batch(batch, 0, table)
+    publish.write_batch(batch, 0, table)
     first = as_rows(publish.read_status(spark, table), "id_location", "functional", "failed")
-    publish.write_changelog_batch(batch, 0, table)
+    publish.write_batch(batch, 0, table)
     assert as_rows(publish.read_status(spark, table), "id_location", "functional", "failed") == first
     assert publish.read_status(spark, f"{scratch}/empty").count() == 0
 
@@ -89,7 +89,7 @@ def test_lines_stream_equals_batch_read(spark, scratch):
     land(root, 1, BATCHES[1])
     out, cp = f"{scratch}/lines", f"{scratch}/cp"
     running.start_line_copy(read_landing_stream(spark, root, files_per_batch=1), out, cp).awaitTermination()
-    streamed = as_rows(spark.read.parquet(out), "file_path", "line_no", "value")
+    streamed = as_rows(running.read_line_copy(spark, out), "file_path", "line_no", "value")
     batch = as_rows(read_landing(spark, root), "file_path", "line_no", "value")
     assert streamed == batch
     assert len(streamed) == 10
@@ -97,6 +97,27 @@ def test_lines_stream_equals_batch_read(spark, scratch):
     assert ("landing/node-00/2026-03-01-00-00-00.txt", 7, "x\ry") in streamed
 
 
+def test_a_large_file_is_read_in_parts(spark, scratch):
+    root, setting = f"{scratch}/in", "spark.sql.files.maxPartitionBytes"
+    texts = [f"{i} " + "x" * (i % 90) for i in range(3000)]
+    land(root, 0, [], extra_lines=texts)
+    land(root, 1, BATCHES[1])
+    spark.conf.set(setting, "20000")
+    try:
+        lines = read_landing_stream(spark, root)
+        running.start_line_copy(lines, f"{scratch}/lines", f"{scratch}/cp").awaitTermination()
+        copied = running.read_line_copy(spark, f"{scratch}/lines")
+        parts = spark.read.parquet(f"{scratch}/lines").select("file_path", "block_start").distinct().count()
+        landed = as_rows(read_landing(spark, root), "file_path", "line_no", "value")
+    finally:
+        spark.conf.unset(setting)
+    assert parts > 5
+    assert as_rows(copied, "file_path", "line_no", "value") == landed
+    assert [(n, text) for path, n, text in landed if path.endswith("00.txt")] == list(enumerate(texts, 1))
+    assert skipped_files(spark, root, copied).count() == 0
+    assert [r.file_path for r in skipped_files(spark, root, copied.where("value LIKE '0 %'")).collect()] == [landed[-1][0]]
+
+
 def test_push_delivers_each_changed_count(spark, scratch):
     root = f"{scratch}/in"
     for i, pairs in enumerate(BATCHES):
