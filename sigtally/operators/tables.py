@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+# Writer options for folders that nobody reads before they are renamed: tasks
+# put their files in place at once, and no marker says that all are there.
+UNSEEN_OUTPUT = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, which may have wildcards."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return bool(fs.globStatus(hpath))
 
 
 def publish_folder(spark: SparkSession, table_dir: str, name: str, write: Callable[[str], None]) -> bool:

@@ -16,6 +16,7 @@ from sigtally.functions.status import classify_status as status_of
 from sigtally.functions.times import wall_clock
 from sigtally.functions.urls import build_update_url as update_url
 from sigtally.operators import counts, files, ingest, parse, sketches
+from sigtally.operators.archive import archive_lines
 from sigtally.operators.landing import write_quarantine, write_text_report
 from sigtally.operators.service import LISTING_LINE
 from sigtally.operators.tables import commit_version, read_version
@@ -24,6 +25,8 @@ from sigtally.sources.tables import signal_lines
 
 STATUS_SCHEMA = "id_location STRING, functional BIGINT, failed BIGINT"
 MERGED_FILES_SCHEMA = "file_path STRING, file_modified TIMESTAMP_NTZ"
+# How much older than the newest merged file a file may be when it appears.
+LATE_DAYS = 7
 
 
 def _signals(spark: SparkSession, tables_dir: str, fields, keep=()) -> DataFrame:
@@ -185,32 +188,44 @@ def backfill_location_status(spark: SparkSession, tables_dir: str, table_dir: st
     return backfill_status_table(signal_lines(spark, tables_dir), table_dir or work_dir(spark, "status"))
 
 
-def unmerged_lines(lines: DataFrame, newest_files: DataFrame) -> DataFrame:
-    """The lines of files that became visible after ``newest_files``, or at the
-    same moment under another path.
+def archive_landed_files(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Every landed line in a typed archive by day, to which later runs add only new files."""
+    return archive_lines(signal_lines(spark, tables_dir), archive_dir or work_dir(spark, "archive"))
 
-    The moment is a literal, so that the scan skips the history before it."""
-    moment = newest_files.agg(F.max("file_modified").cast("string")).first()[0]
+
+def unmerged_lines(lines: DataFrame, merged: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """The lines of files that are not in ``merged``, the files merged lately.
+
+    A file may become visible with an older time than files merged before it, for
+    instance when it is renamed into place.  So files up to ``late_days`` older than
+    the newest merged one are compared by path; the scan skips those before."""
+    moment = _late_limit(merged, late_days)
     if moment is None:
         return lines
     recent = lines.where(F.col("file_modified") >= wall_clock(moment))
-    return recent.join(newest_files.select("file_path"), on="file_path", how="left_anti")
+    return recent.join(merged.select("file_path"), on="file_path", how="left_anti")
+
 
+def _late_limit(files: DataFrame, late_days: int) -> str | None:
+    """The time ``late_days`` before the newest of ``files``."""
+    return files.agg((F.max("file_modified") - F.expr(f"INTERVAL {int(late_days)} DAYS")).cast("string")).first()[0]
 
-def merge_new_files(lines: DataFrame, table_dir: str) -> DataFrame:
+
+def merge_new_files(lines: DataFrame, table_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
     """Add the counts of files not merged before to the status table.
 
     Each committed version of the table holds two parts: ``status`` and
-    ``newest_files`` (the merged files with the latest ``file_modified``, which
-    mark how far the table has come).  The per-location counts of newer files
+    ``recent_files`` (the merged files of the last ``late_days`` days).  A file that
+    appears with an older time than that is not merged; a backfill counts it.
+    The per-location counts of new files
     are added to the previous status with a union and a sum keyed by location.
     Both parts are committed together, so a crash never leaves counted files
     unrecorded, and a rerun with no new files changes nothing."""
     spark = lines.sparkSession
-    merged = read_version(spark, table_dir, MERGED_FILES_SCHEMA, part="newest_files")
-    new_lines = unmerged_lines(lines, merged)
-    moment = new_lines.agg(F.max("file_modified").cast("string")).first()[0]
-    if moment is None:
+    merged = read_version(spark, table_dir, MERGED_FILES_SCHEMA, part="recent_files")
+    new_lines = unmerged_lines(lines, merged, late_days)
+    seen = merged.unionByName(new_lines.select("file_path", "file_modified").distinct())
+    if new_lines.isEmpty():
         return read_version(spark, table_dir, STATUS_SCHEMA, part="status")
     delta = counts.location_status(parse.parse_lines(new_lines, fields=("id_location", "id_detected")))
     old = read_version(spark, table_dir, STATUS_SCHEMA, part="status")
@@ -218,9 +233,8 @@ def merge_new_files(lines: DataFrame, table_dir: str) -> DataFrame:
         F.sum("functional").cast("bigint").alias("functional"),
         F.sum("failed").cast("bigint").alias("failed"),
     )
-    files_seen = merged.unionByName(new_lines.select("file_path", "file_modified"))
-    newest = files_seen.where(F.col("file_modified") == wall_clock(moment)).distinct()
-    version = commit_version({"status": updated, "newest_files": newest}, table_dir, note="merge")
+    recent = seen.where(F.col("file_modified") >= wall_clock(_late_limit(seen, late_days)))
+    version = commit_version({"status": updated, "recent_files": recent}, table_dir, note="merge")
     return read_version(spark, table_dir, STATUS_SCHEMA, version, part="status")
 
 

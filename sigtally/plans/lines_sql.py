@@ -185,3 +185,11 @@ SILENT_LOCATIONS_SQL = _with(
 FROM signals WHERE id_location IS NOT NULL GROUP BY id_location
 HAVING date_diff('second', max({NAME_TIME}), (SELECT max({NAME_TIME}) FROM signal_lines)) >= 24 * 3600"""
 )
+
+ARCHIVE_LANDED_FILES_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + f"\nSELECT CAST({NAME_TIME} AS DATE) AS day, file_path, line_no, file_modified, value, "
+    + ", ".join(FIELDS)
+    + " FROM signals"
+)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sigtally.functions.status import failed_count, functional_count, is_recognised
 from sigtally.operators.parse import parse_lines
 from sigtally.sources.landing import numbered_lines, qualified
-from sigtally.streaming.publish import claim_table, compact_published, write_batch
+from sigtally.streaming.publish import Compaction, claim_table, write_batch
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
@@ -118,6 +118,7 @@ def start_changelog(
     partitions: int | None = None,
     rocksdb: bool = False,
     compact_every: int | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Run the running counts into the published changelog table.
 
@@ -126,13 +127,16 @@ def start_changelog(
     bounded by the number of pairs plus recent batches.  Compaction keeps
     the newest row of every pair, which is all that status readers and
     resets (whatever their cut-off) look at, and a replayed batch compacts
-    to the same snapshot."""
+    to the same snapshot.  Folded batches are removed at the next compaction."""
     claim_table(lines.sparkSession, table_dir, checkpoint)
+    compaction = Compaction(table_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table_dir)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_published(batch.sparkSession, table_dir, batch_id - 1)
+        written = write_batch(batch, batch_id, table_dir)
+        if compact_every:
+            compaction.written += [batch_id] * written
+            if batch_id > 0 and batch_id % compact_every == 0:
+                compaction.compact(batch.sparkSession, batch_id - 1)
 
     return start_batches(
         running_counts(lines),
@@ -140,6 +144,7 @@ def start_changelog(
         checkpoint,
         available_now=available_now,
         every=every,
+        name=name,
         partitions=partitions,
         rocksdb=rocksdb,
     )

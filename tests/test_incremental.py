@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from sigtally.operators import counts, parse
+from sigtally.operators.archive import archive_lines
 from sigtally.operators.tables import latest_version
 from sigtally.plans.lines import merge_new_files, unmerged_lines
 from sigtally.plans.service import parsed_update_log
@@ -35,13 +36,36 @@ def test_a_file_that_shares_the_newest_moment_is_merged_once(spark, scratch):
         assert merge_new_files(lines, f"{scratch}/merged").collect() == [("A", 2, 0)]
 
 
-def test_merging_scans_only_newer_files(spark, tables, capsys):
+def test_a_file_that_appears_late_with_an_older_time_is_merged(spark, scratch):
+    line = '{"id_location":"A","id_detected":"None"}'
+    rows = [("new.txt", "2026-03-09 12:00:00", line), ("late.txt", "2026-03-09 11:59:55", line), ("ancient.txt", "2026-03-01 00:00:00", line)]
+    lines = spark.createDataFrame(rows, "file_path string, file_modified string, value string")
+    lines = lines.withColumn("file_modified", F.col("file_modified").cast("timestamp_ntz"))
+    merge_new_files(lines.where("file_path = 'new.txt'"), f"{scratch}/merged")
+    for _ in range(2):
+        assert merge_new_files(lines, f"{scratch}/merged").collect() == [("A", 2, 0)]
+
+
+def test_merging_scans_only_recent_files(spark, tables, capsys):
     lines = spark.read.parquet(f"{tables}/signal_lines.parquet")
-    newest = lines.where(F.col("file_modified") < F.lit("2026-03-10").cast("timestamp_ntz")).select("file_path", "file_modified")
-    unmerged_lines(lines, newest).explain("formatted")
+    merged = lines.where(F.col("file_modified") < F.lit("2026-03-20").cast("timestamp_ntz")).select("file_path", "file_modified")
+    unmerged_lines(lines, merged).explain("formatted")
     assert "GreaterThanOrEqual(file_modified" in capsys.readouterr().out
 
 
+def test_archiving_in_parts_gives_the_same_rows(spark, tables, scratch):
+    lines = spark.read.parquet(f"{tables}/signal_lines.parquet")
+    early = lines.where(F.col("file_modified") < F.lit("2026-03-10").cast("timestamp_ntz"))
+    for part in (early, lines, lines, lines.limit(0)):
+        archived = archive_lines(part, f"{scratch}/parts")
+        assert archived.count() == part.count() or part is not early
+    whole = archive_lines(lines, f"{scratch}/whole")
+    assert sorted(archived.collect(), key=repr) == sorted(whole.collect(), key=repr)
+    assert len(os.listdir(f"{scratch}/parts")) == 3  # two runs that had new files, and the staging folder
+    status = [counts.location_status(rows).collect() for rows in (archived, parse.parse_lines(lines))]
+    assert sorted(status[0], key=repr) == sorted(status[1], key=repr)
+
+
 def test_update_stream_restart(spark, tables, scratch):
     updates = spark.read.parquet(f"{tables}/count_updates.parquet")
     folder = f"{scratch}/updates"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigtally.__main__ import main
 from sigtally.functions.signal import is_json_object, parse_signal_json
 from sigtally.functions.times import batch_label, wall_clock
-from sigtally.operators.landing import read_landing_batches
+from sigtally.operators.landing import landed_posts, read_landing_batches, write_landing_batches
 from sigtally.operators.updates import parse_update_request
 from sigtally.plans.posts import land_posts
 from sigtally.plans.service import publish_updates
@@ -21,11 +21,23 @@ NOON = datetime(2026, 3, 8, 12, 0, 1)
 
 def test_landing_adds_to_earlier_batches_and_repeats_without_effect(spark, scratch):
     # Made-up posts of one five-second batch, landed in two runs.
-    posts = [(i, NOON, "h", "application/json", f'{{"id_location":"L{i}"}}') for i in (1, 2)]
-    for part in (posts[:1], posts[1:], posts[1:]):
-        land_posts(spark.createDataFrame(part, POST), f"{scratch}/batches", f"{scratch}/refused")
-        count = read_landing_batches(spark, f"{scratch}/batches").count()
-    assert count == 2
+    posts = [(i, NOON, "h", "application/json", f'{{"id_location":"L{i}"}}') for i in (1, 2, 3)]
+    posts += [(i, NOON, "h", "text/plain", "refused") for i in (4, 5)]
+    for part, landed, refused in ((posts[:1], 1, 0), (posts[1:2], 2, 0), (posts[:4], 3, 1), (posts, 3, 2), (posts, 3, 2), (posts[:0], 3, 2)):
+        given = land_posts(spark.createDataFrame(part, POST), f"{scratch}/batches", f"{scratch}/refused")
+        assert given.count() == sum(p[3] == "application/json" for p in part)
+        assert read_landing_batches(spark, f"{scratch}/batches").count() == landed
+        assert (spark.read.parquet(f"{scratch}/refused").count() if refused else 0) == refused
+
+
+def test_a_landing_cut_short_lands_nothing(spark, scratch):
+    rows = spark.createDataFrame([(1, NOON, "line")], "post_id BIGINT, flush_at TIMESTAMP_NTZ, value STRING")
+    broken = rows.withColumn("value", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_landing_batches(broken, f"{scratch}/batches")
+    write_landing_batches(rows, f"{scratch}/batches")
+    assert [r.post_id for r in landed_posts(spark, f"{scratch}/batches").collect()] == [1]
+    assert read_landing_batches(spark, f"{scratch}/batches").count() == 1
 
 
 def test_later_updates_are_merged_into_the_status(spark, scratch):
