@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sigtally.llm.decontaminate import find_leaks
 from sigtally.llm.jaccard_join import similar_components
 from sigtally.llm.jobs import surrogate_key
-from sigtally.llm.pieces import default_model, encode, piece_table
+from sigtally.llm.pieces import default_model, encode
 from sigtally.llm.pii import replace_personal_data
 from sigtally.llm.quality_rules import judge_quality
 from sigtally.llm.work import stored
@@ -52,8 +52,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the piece ids of each text, and give the text as they decode to."""
-    pieces = piece_table(spark, default_model())
-    return encode(docs, pieces, decoded="text").withColumn("n_pieces", F.size("ids").cast("long"))
+    return encode(docs, default_model(), decoded="text").withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sigtally.llm.decontaminate import find_leaks
 from sigtally.llm.divergence import source_divergence
 from sigtally.llm.jaccard_join import similar_components
-from sigtally.llm.pieces import default_model, encode, piece_table
+from sigtally.llm.pieces import default_model, encode
 from sigtally.llm.pii import replace_personal_data
 from sigtally.llm.quality_model import QuadraticDiscriminant, document_features, features
 from sigtally.llm.quality_rules import judge_quality
@@ -71,9 +71,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, and whether decoding them gives its exact text."""
-    pieces = piece_table(spark, default_model())
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    read_back = encode(docs, pieces, decoded="decoded")
+    read_back = encode(docs, default_model(), decoded="decoded")
     return read_back.select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.col("text").eqNullSafe(F.col("decoded")).alias("lossless")
     )

@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from sigtally.llm import pieces
@@ -53,21 +54,20 @@ def test_loser_tree_merges_runs_of_any_length():
         assert [keys[i] for i in order] == sorted(keys)
 
 
-def test_pieces_round_trip_and_match_the_relational_lattice(spark, texts, small_docs):
-    table = pieces.piece_table(spark, pieces.default_model())
-    odd = texts(None, "", " ", "a  b", "x▁y ▁z", "é€𝒳\n\t<0x0A>", "The thing " * 3, "q" * 3000, "▁").select("doc_id", "text")
-    read = pieces.decode(pieces.encode(odd.union(small_docs.select("doc_id", "text")), table), table)
-    assert read.where(~F.col("text").eqNullSafe(F.col("decoded"))).count() == 0
-    words = odd.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) < 60")
-    words = words.select(F.concat(F.lit(pieces.SPACE), "word").alias("word"))
-    alone = pieces.Segmenter([tuple(r) for r in table.collect()])
-    for r in pieces.segment_words(words, table).collect():
-        assert r.ids == alone(r.word)
+def test_pieces_are_those_of_the_model_and_round_trip(spark, texts, small_docs):
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    odd = texts(None, "", " ", "a  b", "   a    b ", "x▁y ▁z\ue000", "é€𝒳\n\t<0x0A>", "The thing " * 3, "q" * 3000, "▁").select("doc_id", "text")
+    coded = pieces.encode(odd.union(small_docs.select("doc_id", "text")), pieces.default_model())
+    rows = pieces.decode(coded, pieces.piece_table(spark, pieces.default_model())).collect()
+    assert all(r.text == r.decoded for r in rows)
+    assert all(r.ids == (None if r.text is None else model.encode(r.text)) for r in rows if "▁" not in (r.text or ""))
 
 
-def test_the_best_path_has_the_highest_score(spark):
-    rows = [(0, "▁a", -1.0, None), (1, "b", -1.0, None), (2, "▁ab", -5.0, None), (3, "c", -1.0, None), (4, "bc", -1.5, None)]
-    table = spark.createDataFrame(rows + [(5 + b, f"<{b}>", -1e6, b) for b in range(256)], "id int, piece string, score double, byte int")
-    words = spark.createDataFrame([("▁abc",), ("▁ab",), ("▁aé",)], "word string")
-    got = {r.word: r.ids for r in pieces.segment_words(words, table).collect()}
-    assert got == {"▁abc": [0, 4], "▁ab": [0, 1], "▁aé": [0, 5 + 0xC3, 5 + 0xA9]}
+def test_the_lattice_merges_like_the_model(spark, small_docs):
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    words = small_docs.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) BETWEEN 1 AND 40")
+    words = words.union(spark.createDataFrame([("é€𝒳",), ("aaaaaaaaaaa",), (",,,,,",), ("x",)], "word string"))
+    table = pieces.piece_table(spark, pieces.default_model())
+    found = pieces.segment_words(words.select(F.concat(F.lit(pieces.SPACE), "word").alias("word")), table).collect()
+    assert len(found) > 1000
+    assert [r.word for r in found if r.ids != model.encode(r.word[1:])] == []
