@@ -265,7 +265,9 @@ def test_self_compacting_changelog_keeps_answers(spark, tables, scratch):
     running.start_changelog(lines, plain, f"{scratch}/cp1", partitions=2).awaitTermination()
     lines = read_landing_stream(spark, f"{scratch}/in", files_per_batch=1)
     running.start_changelog(lines, compacted, f"{scratch}/cp2", partitions=2, compact_every=4).awaitTermination()
-    assert os.path.isdir(os.path.join(compacted, "_compacted"))
+    batches = lambda table: len([name for name in os.listdir(os.path.join(table, "batch_group=0")) if name.startswith("batch_id=")])
+    # Twelve batches, folded at the fifth and ninth; the second time removes what the first replaced.
+    assert (batches(plain), batches(compacted)) == (12, 8)
     cols = ("id_location", "functional", "failed")
     assert as_rows(publish.read_status(spark, compacted), *cols) == as_rows(publish.read_status(spark, plain), *cols)
     for cut in (2, 5, 9):
