@@ -28,8 +28,11 @@ def surrogate_key(spark: SparkSession) -> str:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of 400 bytes or more that occur elsewhere too."""
-    return remove_repeats(read_table(spark, tables_dir, "documents"))
+    """Every document without the passages of 400 bytes or more that occur elsewhere too.
+
+    Where a cut leaves part of a character, the text has a replacement mark."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
     narrower ranges, down to single strings.
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept, the
-    remaining bytes (null where nothing was removed)."""
+    remaining bytes."""
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     entries = stored(texts.mapInPandas(_ranges(length, NARROWER[0]), ENTRY), "suffixes")
@@ -97,14 +97,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
     removed = texts_with.join(covered, "doc_id").mapInPandas(
         _remover(length), "doc_id long, n_removed long, n_spans long, cut_sha256 string, kept binary"
     )
-    whole = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha256"))
+    whole = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.col("text").cast("binary").alias("bytes"))
     return whole.join(removed.dropDuplicates(["doc_id"]), "doc_id", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"),
-        "kept",
+        F.coalesce("cut_sha256", F.sha2("bytes", 256)).alias("kept_sha256"),
+        F.coalesce("kept", "bytes").alias("kept"),
     )
 
 
