@@ -37,7 +37,7 @@ def judge_quality(
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counts = stored(counts.withColumn("base_failed", failed), "text-counts")
     usual = language_references(counts.where(~F.col("base_failed")))
-    judged = counts.join(usual, "lang", "left").select(
+    judged = counts.join(F.broadcast(usual), "lang", "left").select(
         *[c for c in counts.columns if c not in ("classes", "common")],
         jensen_shannon("classes", "usual_classes").alias("class_distance"),
         jensen_shannon("common", "usual_common").alias("word_distance"),
