@@ -27,6 +27,9 @@ from sigtally.session import ship_package
 BITS = 64
 SEED = 42
 HASHES = 1 << 16
+# A fingerprint is common if more than one in so many documents has it, so there
+# are fewer than that, and they can be sent to every task.
+COMMON = 1000
 # A looked-up value costs a shuffled row; a candidate only a comparison.
 LOOKUP_COST = 8.0
 
@@ -75,16 +78,22 @@ def near_components(docs: DataFrame, ngram: int = 4, radius: int = 4, parts: int
 
     Equal fingerprints are joined first, and only one of each is searched for.
     Fewer ``parts`` mean more lookups per fingerprint and fewer candidates: 3
-    suits up to some hundred million different fingerprints, 2 more than that."""
+    suits up to some hundred million different fingerprints, 2 more than that.
+    Documents with a common fingerprint get their group without a shuffle."""
     signed = stored(fingerprints(docs, ngram), "fingerprints")
-    distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "distinct-fingerprints")
     linked = connected_components(near_pairs(distinct, radius, parts), "near-fingerprints")
     linked = stored(linked.toDF("fingerprint", "part_of"), "linked-fingerprints")
     names = linked.join(distinct.hint("merge"), "fingerprint").groupBy("part_of").agg(F.min("first").alias("component_id"))
     named = linked.join(names, "part_of").select("fingerprint", "component_id")
     named = distinct.join(named.hint("merge"), "fingerprint", "left")
-    named = named.select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
-    return signed.join(named.hint("merge"), "fingerprint", "left").select(
+    named = stored(named.select("fingerprint", "n", F.coalesce("component_id", "first").alias("component_id")), "named-fingerprints")
+    common = F.col("n") * COMMON > signed.count()
+    names = F.broadcast(named.where(common).select("fingerprint", F.col("component_id").alias("common_id"), F.lit(True).alias("is_common")))
+    split = signed.join(names, "fingerprint", "left")
+    rare = split.where("is_common IS NULL").drop("common_id").join(named.where(~common).drop("n").hint("merge"), "fingerprint")
+    both = split.where("is_common").withColumnRenamed("common_id", "component_id").unionByName(rare)
+    return both.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
