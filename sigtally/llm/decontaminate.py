@@ -15,12 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigtally.llm.work import stored
 from sigtally.session import ship_package
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-PART_CHARS = 50_000_000
-FOUND = "doc_id long, n_words long, hits array<struct<word:int,start:int,end:int>>, items array<string>"
+# An automaton takes about 370 bytes a character.
+PART_CHARS = 1_500_000
+FOUND = "doc_id long, row long, n_words long, hits array<struct<word:int,start:int,end:int>>, items array<string>"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: int = PART_CHARS) -> DataFrame:
@@ -36,15 +38,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_cha
     Returns doc_id, n_words, n_hit, n_items, items_sha256 (of the sorted item
     ids), contaminated, and spans: (start, end) in characters of the original
     text, end exclusive, for every maximal run of hit words.  Null and empty
-    texts have no words; null item texts no windows.  Repeated doc_ids are
-    judged each on its own, as long as the benchmark has one part."""
+    texts have no words; null item texts no windows.  Every row is judged on
+    its own, even if it repeats a doc_id.  Without a benchmark nothing is hit."""
     ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    parts = [docs.mapInPandas(_Scanner(part, window), FOUND) for part in _parts(benchmark, part_chars)]
-    found = reduce(DataFrame.union, parts)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    parts = list(_parts(benchmark, part_chars))
+    if len(parts) > 1:
+        docs = stored(docs, "numbered-texts")
+    found = reduce(DataFrame.union, [docs.mapInPandas(_Scanner(part, window), FOUND) for part in parts])
     if len(parts) > 1:
         joined = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), joined("hits"), joined("items"))
+        found = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), joined("hits"), joined("items"))
     before = lambda hit, i: F.coalesce(F.get("hits", i - 1)["word"] == hit["word"] - 1, F.lit(False))
     after = lambda hit, i: F.coalesce(F.get("hits", i + 1)["word"] == hit["word"] + 1, F.lit(False))
     return found.select(
@@ -100,6 +104,7 @@ class _Scanner:
             rows = [self.scan(machine, text.translate(LOWER)) for text in batch["text"]]
             found = pd.DataFrame(rows, columns=["n_words", "hits", "items"])
             found.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            found.insert(1, "row", batch["row"].to_numpy())
             yield found
 
     @staticmethod

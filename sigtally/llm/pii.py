@@ -38,8 +38,9 @@ PHONES = [
 NAME = r"\p{Lu}[\p{L}'-]+"
 
 # A token starts where no token character stands before it, so that each is tried once.
+# A host has at most 127 labels, which also bounds how deep the match goes.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,126}",
     "secret": r"(?<![\p{L}\p{N}_-])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA)[A-Za-z0-9_-]{16,})(?![\p{L}\p{N}_-])",
     "ip": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)",
     "phone": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PHONES)})(?![\p{{L}}\p{{N}}])",
@@ -54,6 +55,7 @@ SYLLABLES = {
     "latin": "ba de fi go ka le mi no pa re si to va we xi zo".split(),
     "cyrillic": "ба де фи го ка ле ми но па ре си то ва ме хи зо".split(),
 }
+SYLLABLE_COUNT = 5
 ENDINGS = {"latin": {"m": "n", "f": "na", "x": "l"}, "cyrillic": {"m": "н", "f": "на", "x": "л"}}
 
 
@@ -79,10 +81,10 @@ def surrogate(mention: Column, key: str, attempt: Column) -> Column:
     """The replacement of ``mention``: of the same kind, script, gender and format."""
     digest = lambda value: F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), value).cast("binary"), 512)
     facts = F.struct(kind_of(mention).alias("kind"), digest(entity_of(mention)).alias("stream"))
-    return bound(facts, lambda known: _drawn(mention, known["kind"], known["stream"], digest))
+    return bound(facts, lambda known: _drawn(mention, known["kind"], known["stream"], digest, attempt))
 
 
-def _drawn(mention: Column, kind: Column, stream: Column, digest: Callable[[Column], Column]) -> Column:
+def _drawn(mention: Column, kind: Column, stream: Column, digest: Callable[[Column], Column], attempt: Column) -> Column:
     octet = lambda i: (F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     address = F.concat(
         F.translate(F.substring(stream, 1, 12), "0123456789", "ghijklmnop"), F.lit("."), _figures(stream, F.lit(20), 2), F.lit("@example.org")
@@ -90,7 +92,7 @@ def _drawn(mention: Column, kind: Column, stream: Column, digest: Callable[[Colu
     return (
         F.when(kind == "email", address)
         .when(kind == "ip", F.concat_ws(".", *[octet(i) for i in range(4)]))
-        .when(kind == "person", _name(mention, digest))
+        .when(kind == "person", _name(mention, digest, attempt))
         .otherwise(_reshaped(mention, kind, stream))
     )
 
@@ -119,8 +121,10 @@ def _reshaped(mention: Column, kind: Column, stream: Column) -> Column:
     return F.array_join(F.transform(F.split(mention, ""), swap), "")
 
 
-def _name(mention: Column, digest: Callable[[Column], Column]) -> Column:
-    """The title as it was, then a name for each name; given names show the title's gender."""
+def _name(mention: Column, digest: Callable[[Column], Column], attempt: Column) -> Column:
+    """The title as it was, then a name for each name; given names show the title's gender.
+
+    Names grow longer with each attempt, so that there are always enough."""
     words = F.split(mention, " ")
     script = lambda of: {s: of(s) for s in SYLLABLES}
     pick = lambda found: F.when(mention.rlike(r"\p{IsCyrillic}"), found["cyrillic"]).otherwise(found["latin"])
@@ -129,7 +133,8 @@ def _name(mention: Column, digest: Callable[[Column], Column]) -> Column:
 
     def made(word: Column, ending: Column) -> Column:
         part = lambda bits, s, i: F.get(F.array(*map(F.lit, SYLLABLES[s])), F.conv(F.substring(bits, i + 1, 1), 16, 10).cast("int"))
-        spelled = lambda bits: pick(script(lambda s: F.concat(*[part(bits, s, i) for i in range(5)])))
+        more = lambda bits, s, size: F.when(attempt > size // 5 - 1, F.concat(*[part(bits, s, i) for i in range(size, size + 5)])).otherwise("")
+        spelled = lambda bits: pick(script(lambda s: F.concat(*[part(bits, s, i) for i in range(SYLLABLE_COUNT)], more(bits, s, 5), more(bits, s, 10))))
         return F.concat(F.initcap(bound(digest(F.concat(F.lit("person:"), F.lower(word))), spelled)), ending)
 
     family = made(F.element_at(words, -1), F.lit(""))

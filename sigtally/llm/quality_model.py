@@ -51,14 +51,16 @@ class QuadraticDiscriminant:
         hundred numbers reach the driver whatever the number of rows.  Each
         class covariance is drawn by ``shrinkage`` towards the diagonal of the
         pooled one, which keeps it invertible when a feature is constant in a
-        class.  Both classes must occur."""
+        class.  Without rows of both classes, the
+        score is the same for all: the share of class 1, with one more row of each."""
         pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
         sums = rows.where(F.col(label).isin(0, 1)).groupBy(label).agg(
             F.count("*").alias("n"), *[F.sum(a) for a in names], *[F.sum(F.col(a) * F.col(b)) for a, b in pairs]
         )
         found = {int(row[0]): np.array(row[1:], dtype=float) for row in sums.collect()}
         if set(found) != {0, 1}:
-            raise ValueError("both classes need labelled rows")
+            counts = np.array([found[c][0] + 1 if c in found else 1 for c in (0, 1)])
+            return cls([], np.zeros((2, 0)), np.zeros((2, 0, 0)), np.log(counts / counts.sum()))
         d = len(names)
         counts = np.array([found[c][0] for c in (0, 1)])
         means = np.array([found[c][1 : d + 1] / found[c][0] for c in (0, 1)])

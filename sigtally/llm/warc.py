@@ -122,7 +122,7 @@ def capture_histories(captures: DataFrame) -> DataFrame:
     out by ranges of the order, so one much-visited address may span many
     ranges, and each range merges its slices of the runs with a loser tree.
     The partitions of the result are in order, and so are the rows in each.
-    Captures without a url or time come first."""
+    Captures without a url or time come first; without captures there is no row."""
     ship_package(captures.sparkSession)
     keyed = captures.select(url_key(F.col("url")).alias("url_key"), *captures.columns)
     runs = stored(keyed.withColumn("captured_at", F.coalesce("captured_at", F.lit(""))).sortWithinPartitions(*ORDER), "capture-runs")
@@ -131,7 +131,10 @@ def capture_histories(captures: DataFrame) -> DataFrame:
 
 def _merge_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Merge the runs of one range; a run ends where the order falls back."""
-    whole = pd.concat(list(batches), ignore_index=True)
+    parts = list(batches)
+    if not parts:
+        return
+    whole = pd.concat(parts, ignore_index=True)
     keys = list(whole[ORDER].itertuples(index=False, name=None))
     cuts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
     runs = [iter(range(a, b)) for a, b in zip(cuts, cuts[1:], strict=False)]

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sigtally.llm import pii
 from sigtally.llm.decontaminate import LOWER, WORD, find_leaks
 from sigtally.llm.pii import replace_personal_data
 from sigtally.llm.quality_model import QuadraticDiscriminant, document_features, features
@@ -122,6 +123,21 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_kind(texts):
     assert one != two and one in got[2] and one != "10.0.0.1"
 
 
+def test_there_are_enough_names_for_everyone(texts, monkeypatch):
+    # Made-up family names; one syllable gives sixteen surrogates at the first attempt.
+    monkeypatch.setattr(pii, "SYLLABLE_COUNT", 1)
+    letters = "abcdefgh"
+    names = [f"Mr Z{a}{b}" for a in letters for b in letters]
+    found = [r.text for r in replace_personal_data(texts(*names), "key").collect()]
+    assert len(set(found)) == len(names) and not set(found) & set(names)
+
+
+def test_a_host_of_very_many_labels_does_no_harm(texts):
+    # A made-up address.
+    found = replace_personal_data(texts("write to a@b" + ".c" * 50_000), "key").first()
+    assert found["n_replaced"] == 1 and "a@b" not in found["text"]
+
+
 def test_finds_phone_numbers_in_usual_formats_of_each_language(texts):
     # Made-up numbers and key.
     phones = {
