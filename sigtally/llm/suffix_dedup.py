@@ -94,17 +94,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
         again = stored(cut.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "repeated-again")
         near = cut.join(again, "fingerprint", "left_semi")
     covered = reduce(DataFrame.union, spans).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    removed = texts_with.join(covered, "doc_id").mapInPandas(
-        _remover(length), "doc_id long, n_removed long, n_spans long, cut_sha256 string, kept binary"
-    )
-    whole = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.col("text").cast("binary").alias("bytes"))
-    return whole.join(removed.dropDuplicates(["doc_id"]), "doc_id", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("cut_sha256", F.sha2("bytes", 256)).alias("kept_sha256"),
-        F.coalesce("kept", "bytes").alias("kept"),
+    return texts.join(covered.hint("merge"), "doc_id", "left").mapInPandas(
+        _remover(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 
@@ -171,14 +162,16 @@ def _remover(length: int):
         for batch in batches:
             rows = []
             for doc, text, ranges in zip(batch["doc_id"], batch["text"], batch["ranges"], strict=True):
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                np.add.at(edges, [r["first"] for r in ranges], 1)
-                np.add.at(edges, [r["last"] + length for r in ranges], -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                kept = data[~gone].tobytes()
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((doc, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_removed", "n_spans", "cut_sha256", "kept"])
+                kept = text.encode("utf-8", "surrogatepass")
+                size, spans = len(kept), 0
+                if ranges is not None:
+                    edges = np.zeros(size + 1, np.int64)
+                    np.add.at(edges, [r["first"] for r in ranges], 1)
+                    np.add.at(edges, [r["last"] + length for r in ranges], -1)
+                    gone = np.cumsum(edges)[:-1] > 0
+                    kept = np.frombuffer(kept, np.uint8)[~gone].tobytes()
+                    spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+                rows.append((doc, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return remove
