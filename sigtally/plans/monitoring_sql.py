@@ -60,3 +60,17 @@ keyed AS (SELECT *, CASE WHEN regexp_full_match(t, '[0-9]+\\.[0-9]+') THEN rtrim
 SELECT id_location, first_value(id_location) OVER (PARTITION BY k ORDER BY lines DESC, id_location) AS main_location,
        lines, functional, failed
 FROM keyed QUALIFY count(*) OVER (PARTITION BY k) > 1"""
+
+ITEM_STATUS_SQL = f"""WITH {PARSED_LINES_CTE},
+known AS (
+  SELECT *, {NAME_TIME} AS flushed_at FROM signals WHERE id_sample IS NOT NULL AND id_detected IN ('None', 'Nan')),
+placed AS (
+  SELECT *, row_number() OVER newest_first AS place, first_value(id_detected) OVER newest_first AS newest
+  FROM known WINDOW newest_first AS (PARTITION BY id_sample ORDER BY flushed_at DESC, file_path DESC, line_no DESC)),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE id_detected <> newest) OVER (PARTITION BY id_sample ORDER BY place) AS changes
+  FROM placed)
+SELECT id_sample, CASE newest WHEN 'None' THEN 'functional' ELSE 'failed' END AS status,
+       arg_min_null(id_location, place) AS id_location, arg_min_null(id_class_det, place) AS id_class_det,
+       min(flushed_at) AS since, max(flushed_at) AS last_seen
+FROM runs WHERE changes = 0 GROUP BY id_sample, newest"""

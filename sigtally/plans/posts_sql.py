@@ -54,6 +54,23 @@ SERVICE_LOCATION_STATUS_SQL = _with(
     "count(*) FILTER (WHERE id_detected = 'Nan') AS failed FROM posts WHERE admitted GROUP BY id_location"
 )
 
+RECOVER_REFUSED_POSTS_SQL = _with(
+    """,
+elements AS (
+  SELECT p.post_id, CAST(e.key AS INT) + 1 AS position, e.value AS o
+  FROM p, json_each(CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN body END END) AS e
+  WHERE json_type(e.value) = 'OBJECT'),
+pairs AS (
+  SELECT post_id, position, e.key, e.id, json_extract_string(e.value, '$') AS v FROM elements, json_each(o) AS e)
+SELECT post_id, 1 AS position, """
+    + ", ".join(FIELDS)
+    + """ FROM posts WHERE accepted AND NOT admitted
+UNION ALL
+SELECT s.post_id, s.position, """
+    + ", ".join(f"arg_max_null(v, id) FILTER (WHERE key = '{f}') AS {f}" for f in FIELDS)
+    + """ FROM elements s LEFT JOIN pairs USING (post_id, position) GROUP BY ALL"""
+)
+
 STREAM_BATCH_COUNTS_SQL = _with(
     "SELECT flush_at, id_location, count(*) FILTER (WHERE id_detected = 'None') AS functional, "
     "count(*) FILTER (WHERE id_detected = 'Nan') AS failed FROM posts WHERE admitted GROUP BY flush_at, id_location"

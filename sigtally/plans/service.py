@@ -7,6 +7,8 @@ newest absolute count of status ``None`` (functional) and ``Nan`` (failed).
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 from sigtally.functions.times import wall_clock
 from sigtally.operators import counts, service, updates
 from sigtally.operators.landing import write_quarantine
+from sigtally.operators.suggest import suggest_locations as suggest
 from sigtally.operators.tables import commit_version, read_version
 from sigtally.plans.lines import location_status as counted_status
 from sigtally.session import work_dir
 from sigtally.sources.tables import api_calls, count_updates
+from sigtally.streaming.push import send_all
 
 WINNERS_SCHEMA = "id_location STRING, id_detected STRING, batch_id BIGINT, received_at TIMESTAMP_NTZ, count BIGINT"
 
@@ -94,12 +98,21 @@ def status_as_of(spark: SparkSession, tables_dir: str, at: datetime = datetime(2
     return service.status_between(valid_update_log(spark, tables_dir), service.last_reset(calls, bound), bound)
 
 
+def lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(call_id, id_location)`` of every logged lookup that names a location."""
+    calls = service.parse_api_call(api_calls(spark, tables_dir))
+    return calls.where((F.col("route") == "lookup") & F.col("id_location").isNotNull()).select("call_id", "id_location")
+
+
 def lookup_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service's answer to every logged location lookup."""
-    calls = service.parse_api_call(api_calls(spark, tables_dir))
-    lookups = calls.where((F.col("route") == "lookup") & F.col("id_location").isNotNull())
     status = updates.status_from_updates(valid_update_log(spark, tables_dir))
-    return service.lookup_messages(lookups.select("call_id", "id_location"), status)
+    return service.lookup_messages(lookups(spark, tables_dir), status)
+
+
+def suggest_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every location looked up in vain, the published one that was probably meant."""
+    return suggest(lookups(spark, tables_dir), updates.status_from_updates(valid_update_log(spark, tables_dir)))
 
 
 def update_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,3 +139,39 @@ def replay_api_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     calls = service.parse_api_call(api_calls(spark, tables_dir))
     return replay_calls(calls, valid_update_log(spark, tables_dir))
+
+
+def repair_status(
+    counted: DataFrame, table_dir: str, sent_dir: str, make_sender: Callable[[], object] | None = None
+) -> DataFrame:
+    """Send the updates that bring the published table in line with ``counted``.
+
+    Requests that were sent are applied to the table, as newer than all it holds but
+    older than any later batch.  Failed ones are returned with their ``error`` and
+    come up again in the next run."""
+    spark = counted.sparkSession
+    known = read_version(spark, table_dir, WINNERS_SCHEMA)
+    sent = send_all(service.repair_requests(updates.status_from_updates(known), counted), make_sender, sent_dir)
+    newest = known.agg(
+        F.coalesce(F.max("batch_id"), F.lit(0)).alias("batch_id"),
+        F.coalesce(F.max("received_at"), wall_clock("1970-01-01 00:00:00")).alias("received_at"),
+    )
+    repaired = sent.where("error IS NULL").select(
+        "id_location",
+        "id_detected",
+        newest.select("batch_id").scalar().alias("batch_id"),
+        F.timestamp_add("MICROSECOND", F.lit(1), newest.select("received_at").scalar()).alias("received_at"),
+        "count",
+    )
+    commit_version(updates.newest_updates(known.unionByName(repaired)), table_dir, note="repair")
+    return sent
+
+
+def repair_published_status(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, make_sender: Callable[[], object] | None = None
+) -> DataFrame:
+    """The updates sent to bring the published status back in line with the landed lines."""
+    out = out_dir or work_dir(spark, "repaired")
+    publish_updates(parsed_update_log(spark, tables_dir), f"{out}/status", f"{out}/refused")
+    sent = repair_status(counted_status(spark, tables_dir), f"{out}/status", f"{out}/sent/run={uuid.uuid4().hex}", make_sender)
+    return sent.drop("error")

@@ -1,7 +1,7 @@
 """Expected results of the service-log jobs, as DuckDB SQL over
 ``count_updates``, ``api_calls`` and ``signal_lines``."""
 
-from sigtally.plans.lines_sql import COUNT_BY_LOCATION_STATUS_SQL, LOCATION_STATUS_SQL
+from sigtally.plans.lines_sql import COUNT_BY_LOCATION_STATUS_SQL, ENCODE_VALUE, LOCATION_STATUS_SQL
 
 # Percent-decoding as the service does it: '+' is a space; NULL when an
 # escape is malformed.
@@ -187,3 +187,14 @@ SELECT cr.call_id, cr.called_at, cr.route, cr.id_location,
        CASE WHEN cr.route IN ('eventscount', 'all') THEN CAST(coalesce(a.locs, 0) AS BIGINT) END AS locations
 FROM cr LEFT JOIN st s ON s.call_id = cr.call_id AND s.id_location = cr.id_location
         LEFT JOIN agg a ON a.call_id = cr.call_id"""
+
+REPAIR_PUBLISHED_STATUS_SQL = f"""WITH {UPDATES_CTE}, {_status_from('valid')},
+counted AS ({LOCATION_STATUS_SQL}),
+counters AS (
+  SELECT coalesce(p.id_location, c.id_location) AS id_location, unnest(['None', 'Nan']) AS id_detected,
+         unnest([p.functional, p.failed]) AS held, unnest([coalesce(c.functional, 0), coalesce(c.failed, 0)]) AS "count"
+  FROM status p FULL OUTER JOIN counted c ON p.id_location = c.id_location)
+SELECT id_location, id_detected, "count",
+       '/api/updateaggregation?id_location=' || {ENCODE_VALUE.format(x='id_location')}
+       || '&id_detected=' || id_detected || '&count=' || "count" AS url
+FROM counters WHERE held IS DISTINCT FROM "count" AND id_location IS NOT NULL"""
