@@ -9,6 +9,7 @@ tasks.  ``file_path`` is the path relative to the landing root, e.g.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,12 +41,13 @@ def _lines(files: DataFrame, root_uri: str) -> DataFrame:
     return files.select(
         _relative(F.col("_metadata.file_path"), root_uri).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         "value",
     )
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """``(file_path, line_no, value)`` from lines with ``block_start`` and ``row``.
+def numbered_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(file_path, line_no, value)`` and the ``keep`` columns from lines with ``block_start`` and ``row``.
 
     ``row`` rises by one from line to line within a block.  A line's number is its
     place in the block after the lines of all earlier blocks of the file, so the
@@ -54,7 +56,7 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*block).agg(F.min("row").alias("first"), F.count("*").alias("n"))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*block, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return lines.join(starts, block).select("file_path", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "value")
+    return lines.join(starts, block).select("file_path", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "value", *keep)
 
 
 def read_landing_stream(
@@ -64,7 +66,7 @@ def read_landing_stream(
     glob: str = DEFAULT_GLOB,
     max_file_age: str = "7d",
 ) -> DataFrame:
-    """Stream every line of every new landed file once, as ``(file_path, block_start, value)``.
+    """Stream every line of every new landed file once, as ``(file_path, block_start, modified, value)``.
 
     Files are taken oldest modification time first; with
     ``files_per_batch`` each micro-batch holds at most that many files.

@@ -190,7 +190,8 @@ def start_line_copy(
     which take a look at all parts of a file."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("row", F.monotonically_increasing_id()), batch_id, out_dir)
+        rows = batch.select("file_path", "block_start", "value", F.monotonically_increasing_id().alias("row"))
+        write_batch(rows, batch_id, out_dir)
 
     return start_batches(lines, handle, checkpoint, output_mode="append", available_now=available_now, every=every)
 
