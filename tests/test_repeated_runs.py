@@ -1,6 +1,7 @@
 """Repeated and later runs keep earlier data; text rules hold in any time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,14 @@ def test_continuous_count_from_the_command_line(spark, scratch, tmp_path):
     (folder / "2026-03-08-12-00-05.txt").write_text('{"id_location":"A","id_detected":"None"}\n' * 3)
     assert main(["count", str(tmp_path), f"{scratch}/table", f"{scratch}/checkpoint", "--once"]) == 0
     assert [tuple(r)[:3] for r in read_status(spark, f"{scratch}/table").collect()] == [("A", 3, 0)]
+
+
+def test_each_batch_is_landed_as_one_file_without_checksums(spark, scratch):
+    # Made-up posts: two of one five-second batch, one of the next.
+    later = NOON + timedelta(seconds=5)
+    rows = [(1, NOON, "é"), (2, NOON, ""), (3, later, "c")]
+    write_landing_batches(spark.createDataFrame(rows, "post_id BIGINT, flush_at TIMESTAMP_NTZ, value STRING"), f"{scratch}/batches")
+    files = sorted(path for path in Path(f"{scratch}/batches").glob("run=*/batch_label=*/*"))
+    assert [path.read_text(encoding="utf-8") for path in files] == ["é\n\n", "c\n"]
+    assert sorted(r.value for r in read_landing_batches(spark, f"{scratch}/batches").collect()) == ["", "c", "é"]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/batches/run=*").collect()) == ["", "c", "é"]
