@@ -3,6 +3,7 @@
 import base64
 import hashlib
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -71,3 +72,22 @@ def test_the_lattice_merges_like_the_model(spark, small_docs):
     found = pieces.segment_words(words.select(F.concat(F.lit(pieces.SPACE), "word").alias("word")), table).collect()
     assert len(found) > 1000
     assert [r.word for r in found if r.ids != model.encode(r.word[1:])] == []
+
+
+def test_the_lattice_cuts_rare_and_long_words_too():
+    """Words made up for the test, longer than any that is frequent."""
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    is_piece = lambda i: not (model.is_control(i) or model.is_unknown(i))
+    byte = lambda i: int(model.id_to_piece(i)[3:5], 16) if model.is_byte(i) else None
+    table = [(i, model.id_to_piece(i), model.get_score(i), byte(i)) for i in range(model.get_piece_size()) if is_piece(i)]
+    words = [" " + "q" * 999, " " + "theththehethe" * 50, " " * 77 + "x", " " + "=" * 99, " é€𝒳", " unrepeatablywordlike"]
+    words += [" " + "".join("abtheinor"[k * k * n % 9] for k in range(n)) for n in range(1, 300)]
+    ids, sizes = pieces.PieceLattice(table).segment(words)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [model.encode(word[1:]) for word in words]
+
+
+def test_equal_pairs_are_merged_from_the_left_unless_a_better_one_arises():
+    """``ab`` makes ``aba`` possible, which ranks before the next ``ab``."""
+    rows = [(1, "a", -9.0), (2, "b", -9.0), (3, "c", -9.0), (4, "ab", -5.0), (5, "aba", -1.0)]
+    ids, sizes = pieces.PieceLattice([(*row, None) for row in rows]).segment(["ababc", "abcab", "c"])
+    assert (ids.tolist(), sizes.tolist()) == ([5, 2, 3, 4, 3, 4, 3], [3, 3, 1])
