@@ -1,19 +1,5 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
-from __future__ import annotations
+from sigtally.operators.tables import stored
 
-from pyspark.sql import DataFrame
-
-from sigtally.session import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under ``spark.checkpoint.dir`` and read it back.
-
-    The plan that follows starts from the written table, so a lost executor
-    costs the tasks it ran and not the steps that led there.  The table stays,
-    because the caller's result may still be read from it."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
