@@ -6,7 +6,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from sigtally.llm import jaccard_join
+import numpy as np
+import pandas as pd
+
+from sigtally.llm import components, jaccard_join
 from sigtally.llm.components import connected_components
 from sigtally.llm.suffix_dedup import remove_repeats
 
@@ -106,3 +109,18 @@ def test_components_of_chains_stars_and_odd_edges(spark):
     edges = [(i, i + 1) for i in range(20, 40)] + [(5, i) for i in range(1, 10)] + [(3, 3), (None, 4), (50, None), (1, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == {**dict.fromkeys(range(20, 41), 20), **dict.fromkeys(range(1, 10), 1)}
+
+
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or df.localCheckpoint())
+    edges = [(1, i) for i in range(2, 30)] + [(i, 40) for i in range(41, 50)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long"), "stars").collect()}
+    assert got == {**dict.fromkeys(range(1, 30), 1), **dict.fromkeys(range(40, 50), 40)}
+    assert written == ["stars"]
+
+
+def test_sets_are_tied_to_the_smallest_that_links_reach():
+    sets = [np.arange(i, i + 100, dtype=np.uint64) for i in range(0, 12, 3)] + [np.arange(500, 600, dtype=np.uint64)]
+    group = pd.DataFrame({"doc_id": [9, 4, 7, 5, 1], "tokens": [s.tobytes() for s in sets]})
+    assert jaccard_join.connecting_links(group, 90) == [(5, 4), (7, 4), (9, 4)]
