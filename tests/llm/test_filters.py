@@ -132,6 +132,13 @@ def test_there_are_enough_names_for_everyone(texts, monkeypatch):
     assert len(set(found)) == len(names) and not set(found) & set(names)
 
 
+def test_the_plan_of_surrogates_stays_small(texts):
+    """The driver holds the text of every plan that ran."""
+    # A made-up name and address.
+    plan = replace_personal_data(texts("Mr Smith, a@b.org"), "key")._jdf.queryExecution().toString()
+    assert len(plan) < 100_000
+
+
 def test_a_host_of_very_many_labels_does_no_harm(texts):
     # A made-up address.
     found = replace_personal_data(texts("write to a@b" + ".c" * 50_000), "key").first()
