op2_benchmark_decontamination: cut texts into words as bytes

Symptom: Finding benchmark passages took 225 CPU seconds per GB of documents, 214 of them in Python.
Evidence: In a profile of the scan, lower-casing and the regular expression that cuts words took most of the time, the automaton under a fifth. Lower-casing is slow for every text with a character beyond ASCII.
Fix: One byte table lower-cases the UTF-8 text and blanks what is in no word, and a split gives the words. The automaton reads the same words as before. The places of words are looked up only in texts with a hit.
Effect: at 0.6 GB of input CPU 270 -> 158 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1730 -> 758 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 165 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,6 +20,8 @@ from sigtally.session import ship_package
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# The same for UTF-8 bytes: lower case, and a blank for every character outside of words.
+PLAIN = bytes(b if WORD.match(chr(b)) else ord(" ") for b in bytes(range(256)).lower())
 # An automaton takes about 370 bytes a character.
 PART_CHARS = 1_500_000
 FOUND = "doc_id long, row long, n_words long, hits array<struct<word:int,start:int,end:int>>, items array<string>"
@@ -101,7 +103,7 @@ class _Scanner:
     def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         machine = self.automaton()
         for batch in batches:
-            rows = [self.scan(machine, text.translate(LOWER)) for text in batch["text"]]
+            rows = [self.scan(machine, text) for text in batch["text"]]
             found = pd.DataFrame(rows, columns=["n_words", "hits", "items"])
             found.insert(0, "doc_id", batch["doc_id"].to_numpy())
             found.insert(1, "row", batch["row"].to_numpy())
@@ -109,15 +111,19 @@ class _Scanner:
 
     @staticmethod
     def scan(machine: ahocorasick.Automaton, text: str) -> tuple[int, list, list]:
-        words = WORD.findall(text)
-        matches = list(machine.iter(f" {' '.join(words)} ")) if words and len(machine) else []
+        """Number of words, hit words with their places, and items of a text.
+
+        Words are cut as UTF-8 bytes, which takes a fraction of the time that
+        ``WORD`` takes.  Only texts with a hit need the places of their words."""
+        words = text.encode().translate(PLAIN).split()
+        matches = list(machine.iter(f" {b' '.join(words).decode()} ")) if words and len(machine) else []
         if not matches:
             return len(words), [], []
-        ends = list(accumulate(len(word) + 1 for word in words))
+        places = [match.span() for match in WORD.finditer(text.translate(LOWER))]
+        ends = list(accumulate(end - start + 1 for start, end in places))
         hit, items = set(), set()
         for end, (length, owners) in matches:
             last = bisect_right(ends, end - 1)
             hit.update(range(last - length + 1, last + 1))
             items |= owners
-        places = [match.span() for match in WORD.finditer(text)]
         return len(words), [(i, *places[i]) for i in sorted(hit)], sorted(items)

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sigtally.llm import pii
-from sigtally.llm.decontaminate import LOWER, WORD, find_leaks
+from sigtally.llm.decontaminate import LOWER, PLAIN, WORD, find_leaks
 from sigtally.llm.pii import replace_personal_data
 from sigtally.llm.quality_model import QuadraticDiscriminant, document_features, features
 from sigtally.llm.quality_rules import judge_quality
@@ -101,6 +101,21 @@ def test_leaks_match_brute_force_in_one_part_or_many(spark, texts):
     assert [[r.text[s.start : s.end] for s in r.spans] for r in find_leaks(docs, benchmark).join(docs, "doc_id").where("doc_id = 3").collect()] == [["THE the-the the"]]
 
 
+def test_bytes_are_cut_into_the_same_words_as_text():
+    text = "".join(f"x{chr(c)}Y {chr(c)} " for c in [*range(0x3100), 0xFEFF, 0x1D4B3])
+    assert [word.decode() for word in text.encode().translate(PLAIN).split()] == WORD.findall(text.translate(LOWER))
+
+
+def test_leaks_are_judged_by_row_for_missing_and_repeated_ids(spark):
+    rows = [(None, "é, THE\x00the-the"), (1, "the the\u00a0the"), (1, "The\x1fthe\n\nthe"), (1, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "the the the")], "item_id long, text string")
+    for part_chars in (1_000_000, 5):
+        got = find_leaks(docs, benchmark, part_chars=part_chars).collect()
+        found = sorted((r.doc_id or 0, r.n_words, r.n_hit, r.n_items, [tuple(s) for s in r.spans]) for r in got)
+        assert found == [(0, 0, 0, 0, []), (0, 4, 3, 1, [(3, 14)]), (1, 0, 0, 0, []), (1, 2, 0, 0, []), (1, 3, 3, 1, [(0, 12)])]
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_kind(texts):
     # Made-up people, numbers and keys.
     docs = texts(
